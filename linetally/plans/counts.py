@@ -43,3 +43,30 @@ def sort_counts_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     ip; no re-aggregation, so an ip from several files appears several times."""
     rows = parse_count_lines(spark, tables_dir).select("ip", "cnt")
     return sort_by_count_desc(rows, "ip", "cnt")
+
+
+# Expected results in DuckDB SQL over ``count_lines``: strip trailing TABs,
+# split on TAB, count = strict 32-bit integer in field 1.
+_SQL_COUNTS = r"""
+WITH split AS (
+  SELECT *, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM count_lines),
+counts AS (
+  SELECT line_id, file_name, line_no, value, f[1] AS ip,
+         CASE WHEN len(f) >= 2 AND regexp_matches(f[2], '^[+-]?[0-9]+$')
+              THEN TRY_CAST(f[2] AS INTEGER) END AS cnt
+  FROM split)
+"""
+PARSE_COUNT_LINES_SQL = (
+    _SQL_COUNTS + "SELECT line_id, ip, CAST(cnt AS BIGINT) AS cnt FROM counts WHERE cnt IS NOT NULL"
+)
+REJECT_COUNT_LINES_SQL = (
+    _SQL_COUNTS + "SELECT line_id, file_name, line_no, value FROM counts WHERE cnt IS NULL"
+)
+MERGE_COUNT_FILES_SQL = (
+    _SQL_COUNTS
+    + "SELECT ip, sum(cnt) AS cnt, count(DISTINCT file_name) AS files FROM counts "
+    + "WHERE cnt IS NOT NULL GROUP BY ip"
+)
+SORT_COUNTS_DESC_SQL = (
+    _SQL_COUNTS + "SELECT ip, CAST(cnt AS BIGINT) AS cnt FROM counts WHERE cnt IS NOT NULL"
+)

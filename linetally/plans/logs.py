@@ -224,3 +224,94 @@ def sampled_ip_count(
         .agg(F.count(F.lit(1)).alias("sampled"))
         .withColumn("cnt", F.col("sampled") / F.lit(fraction))
     )
+
+
+# Expected results in DuckDB SQL over the ``access_lines`` table.  The
+# fragments restate the line grammar above: client = text before the first
+# space; stamp = first [dd/Mon/yyyy:HH:MM:SS +hhmm]; request = what follows it.
+_SQL_STAMP = (
+    r"\[[0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/"
+    r"[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\]"
+)
+_SQL_REQUEST = r'^ "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-)(?: |\z)'
+_SQL_TIMED = f"""
+WITH stamped AS (
+  SELECT *, split_part(value, ' ', 1) AS client,
+         regexp_extract(value, '(?s)({_SQL_STAMP})(.*)', 1) AS stamp,
+         regexp_extract(value, '(?s)({_SQL_STAMP})(.*)', 2) AS rest
+  FROM access_lines),
+timed AS (
+  SELECT *, try_strptime(substr(stamp, 2, length(stamp) - 2), '%d/%b/%Y:%H:%M:%S %z')
+            AS ts
+  FROM stamped WHERE stamp <> ''),
+valid_timed AS (
+  SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM timed WHERE ts IS NOT NULL),
+requests AS (
+  SELECT *, regexp_extract(rest, '{_SQL_REQUEST}', 2) AS path,
+         CAST(regexp_extract(rest, '{_SQL_REQUEST}', 4) AS INTEGER) AS status,
+         CASE WHEN regexp_extract(rest, '{_SQL_REQUEST}', 5) = '-' THEN 0
+              ELSE CAST(regexp_extract(rest, '{_SQL_REQUEST}', 5) AS BIGINT) END AS bytes
+  FROM valid_timed WHERE regexp_matches(rest, '{_SQL_REQUEST}'))
+"""
+
+EXTRACT_CLIENT_IP_SQL = (
+    "SELECT line_id, split_part(value, ' ', 1) AS client FROM access_lines"
+)
+CLIENT_COUNTS_SQL = (
+    "SELECT split_part(value, ' ', 1) AS client, count(*) AS cnt "
+    "FROM access_lines GROUP BY 1"
+)
+TOP_CLIENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, client) AS INTEGER) AS rank, client, cnt
+FROM ({CLIENT_COUNTS_SQL}) c ORDER BY cnt DESC, client LIMIT 10
+"""
+CLIENT_COUNT_PER_LOG_FILE_SQL = (
+    "SELECT log_file, split_part(value, ' ', 1) AS client, count(*) AS cnt "
+    "FROM access_lines GROUP BY 1, 2"
+)
+REQUESTS_PER_DAY_SQL = (
+    _SQL_TIMED + "SELECT day, count(*) AS requests FROM valid_timed GROUP BY day"
+)
+REQUESTS_PER_STATUS_SQL = (
+    _SQL_TIMED
+    + "SELECT status, count(*) AS requests, sum(bytes) AS bytes FROM requests GROUP BY status"
+)
+BYTES_PER_CLIENT_SQL = (
+    _SQL_TIMED
+    + "SELECT client, count(*) AS requests, sum(bytes) AS bytes FROM requests GROUP BY client"
+)
+TOP_PATHS_SQL = (
+    _SQL_TIMED
+    + """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INTEGER) AS rank, path, requests
+FROM (SELECT path, count(*) AS requests FROM requests GROUP BY path)
+ORDER BY requests DESC, path LIMIT 20
+"""
+)
+DISTINCT_CLIENTS_PER_DAY_SQL = (
+    _SQL_TIMED
+    + "SELECT day, count(DISTINCT client) AS clients FROM valid_timed GROUP BY day"
+)
+LATE_ACCESS_LINES_SQL = (
+    _SQL_TIMED
+    + """
+SELECT line_id, client, ts AT TIME ZONE 'UTC' AS event_time, arrived_at,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS delay_s
+FROM valid_timed
+WHERE floor((epoch_us(arrived_at) - epoch_us(ts)) / 1000000) > 3600
+"""
+)
+DEDUPE_ACCESS_LINES_SQL = """
+SELECT line_id, log_file, arrived_at, value, copies FROM (
+  SELECT line_id, log_file, arrived_at, value,
+         count(*) OVER (PARTITION BY value) AS copies,
+         row_number() OVER (PARTITION BY value ORDER BY arrived_at, line_id) AS rn
+  FROM access_lines) WHERE rn = 1
+"""
+REJECT_ACCESS_LINES_SQL = (
+    "SELECT line_id, log_file, value FROM access_lines WHERE NOT regexp_matches(value, '"
+    + r"^[^ \t]+ [^ \t]+ [^ \t]+ "
+    + _SQL_STAMP
+    + r' "[^ \t]+ [^ \t]+ [^ \t]+" [0-9]{3} (?:[0-9]+|-) "[^"]*" "[^"]*"\z'
+    + "')"
+)

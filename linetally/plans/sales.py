@@ -181,3 +181,124 @@ def purchases_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total"))
     )
+
+
+# Expected results in DuckDB SQL over ``customer_lines`` and ``purchase_lines``.
+# The fragments restate the line grammar: strip trailing TABs, split on TAB,
+# strict integer id, strict decimal amount, last (file_name, line_no) wins.
+_SQL_PARSED = r"""
+WITH cust_split AS (
+  SELECT *, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM customer_lines),
+customers AS (
+  SELECT line_id, file_name, line_no, value,
+         CASE WHEN len(f) >= 2 AND regexp_matches(f[1], '^[+-]?[0-9]+$')
+              THEN TRY_CAST(f[1] AS BIGINT) END AS id,
+         f[2] AS name
+  FROM cust_split),
+valid_customers AS (SELECT * FROM customers WHERE id IS NOT NULL),
+lookup AS (
+  SELECT id, name FROM (
+    SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM valid_customers) WHERE rn = 1),
+pur_split AS (
+  SELECT *, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM purchase_lines),
+purchases0 AS (
+  SELECT line_id, file_name, line_no, value,
+         CASE WHEN len(f) >= 2 AND regexp_matches(f[1], '^[+-]?[0-9]+$')
+              THEN TRY_CAST(f[1] AS BIGINT) END AS id,
+         f[2] AS amount_text,
+         CASE WHEN len(f) >= 2 AND regexp_matches(trim(f[2]),
+                   '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(trim(f[2]) AS DOUBLE) END AS amount0,
+         CASE WHEN len(f) >= 3 AND regexp_matches(f[3], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN TRY_CAST(f[3] AS DATE) END AS day
+  FROM pur_split),
+purchases AS (
+  SELECT *, CASE WHEN amount0 = 0 THEN 0.0 ELSE amount0 END AS amount FROM purchases0),
+valid_purchases AS (SELECT * FROM purchases WHERE id IS NOT NULL AND amount IS NOT NULL)
+"""
+PARSE_CUSTOMER_LINES_SQL = (
+    _SQL_PARSED + "SELECT line_id, file_name, line_no, id, name FROM valid_customers"
+)
+PARSE_PURCHASE_LINES_SQL = (
+    _SQL_PARSED + "SELECT line_id, id, amount, amount_text FROM valid_purchases"
+)
+REJECT_CUSTOMER_LINES_SQL = (
+    _SQL_PARSED + "SELECT line_id, file_name, line_no, value FROM customers WHERE id IS NULL"
+)
+REJECT_PURCHASE_LINES_SQL = (
+    _SQL_PARSED
+    + "SELECT line_id, file_name, line_no, value FROM purchases "
+    + "WHERE id IS NULL OR amount IS NULL"
+)
+CUSTOMER_LOOKUP_SQL = _SQL_PARSED + "SELECT id, name FROM lookup"
+DISTINCT_AMOUNTS_SQL = _SQL_PARSED + "SELECT DISTINCT id, amount FROM valid_purchases"
+UNION_TAGGED_SOURCES_SQL = (
+    _SQL_PARSED
+    + """
+SELECT 'name' AS tag, line_id, id, name, CAST(NULL AS DOUBLE) AS amount FROM valid_customers
+UNION ALL
+SELECT 'sale', line_id, id, CAST(NULL AS VARCHAR), amount FROM valid_purchases
+"""
+)
+PURCHASES_SECONDARY_SORT_SQL = (
+    _SQL_PARSED + "SELECT id, amount, amount_text FROM valid_purchases"
+)
+JOIN_DISTINCT_SALES_SQL = (
+    _SQL_PARSED
+    + """
+SELECT s.id, coalesce(l.name, '') AS name, s.amount
+FROM (SELECT DISTINCT id, amount FROM valid_purchases) s LEFT JOIN lookup l USING (id)
+"""
+)
+JOIN_SORTED_SALES_SQL = (
+    _SQL_PARSED
+    + """
+SELECT p.line_id, p.id, l.name, p.amount_text FROM valid_purchases p JOIN lookup l USING (id)
+"""
+)
+JOIN_BROADCAST_LOOKUP_SQL = (
+    _SQL_PARSED
+    + """
+SELECT p.line_id, p.id, coalesce(l.name, 'NotName') AS name, p.amount
+FROM valid_purchases p LEFT JOIN lookup l USING (id)
+"""
+)
+CUSTOMER_PURCHASE_TOTALS_SQL = (
+    _SQL_PARSED
+    + """
+SELECT p.id, l.name, count(*) AS purchases, count(DISTINCT p.amount) AS amounts,
+       sum(p.amount) AS total
+FROM valid_purchases p LEFT JOIN lookup l USING (id) GROUP BY p.id, l.name
+"""
+)
+CUSTOMER_RANKING_BY_PURCHASES_SQL = (
+    _SQL_PARSED
+    + """
+SELECT row_number() OVER (ORDER BY purchases DESC, name) AS pos, name, purchases FROM (
+  SELECT coalesce(l.name, 'NotName') AS name, count(*) AS purchases
+  FROM valid_purchases p LEFT JOIN lookup l USING (id) GROUP BY 1)
+"""
+)
+UNMATCHED_PURCHASES_SQL = (
+    _SQL_PARSED
+    + """
+SELECT line_id, id, amount FROM valid_purchases
+WHERE id NOT IN (SELECT id FROM valid_customers)
+"""
+)
+CUSTOMERS_WITHOUT_PURCHASES_SQL = (
+    _SQL_PARSED
+    + "SELECT id, name FROM lookup WHERE id NOT IN (SELECT id FROM valid_purchases)"
+)
+DUPLICATE_CUSTOMER_IDS_SQL = (
+    _SQL_PARSED
+    + """
+SELECT c.id, count(*) AS lines, count(DISTINCT c.name) AS names, any_value(l.name) AS name
+FROM valid_customers c JOIN lookup l USING (id) GROUP BY c.id HAVING count(*) >= 2
+"""
+)
+PURCHASES_PER_DAY_SQL = (
+    _SQL_PARSED
+    + "SELECT day, count(*) AS purchases, sum(amount) AS total FROM valid_purchases GROUP BY day"
+)

@@ -70,3 +70,47 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_doc.groupBy("word").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("cnt").alias("cnt")
     )
+
+
+# Expected results in DuckDB SQL over the ``text_lines`` table.  DuckDB's
+# lower() maps a final capital sigma to a medial one and a dotted capital I
+# to a plain i, so both are rewritten to their full-mapping forms first.
+_SQL_TOKENS = r"""
+WITH toks AS (
+  SELECT line_id, doc_path, regexp_extract_all(value, '[^ \t\n\r\f]+') AS t FROM text_lines),
+tokens AS (
+  SELECT line_id, doc_path, generate_subscripts(t, 1) AS pos, unnest(t) AS token FROM toks),
+lowered AS (
+  SELECT *, lower(regexp_replace(replace(token, 'İ', 'i̇'),
+                                 '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS low FROM tokens),
+words AS (
+  SELECT line_id, doc_path, pos,
+         CASE WHEN right(low, 1) IN (',', '.', '!') THEN left(low, length(low) - 1)
+              ELSE low END AS word
+  FROM lowered)
+"""
+TOKENIZE_WORDS_SQL = _SQL_TOKENS + "SELECT line_id, CAST(pos AS INTEGER) AS pos, token FROM tokens"
+NORMALIZE_WORDS_SQL = _SQL_TOKENS + "SELECT line_id, CAST(pos AS INTEGER) AS pos, word FROM words"
+WORD_COUNT_SQL = _SQL_TOKENS + "SELECT word, count(*) AS cnt FROM words GROUP BY word"
+WORD_RANKING_SQL = (
+    _SQL_TOKENS
+    + """
+SELECT row_number() OVER (ORDER BY cnt DESC, word) AS pos, word, cnt
+FROM (SELECT word, count(*) AS cnt FROM words GROUP BY word)
+"""
+)
+TOP_WORDS_SQL = (
+    _SQL_TOKENS
+    + """
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM (SELECT word, count(*) AS cnt FROM words GROUP BY word)
+ORDER BY cnt DESC, word LIMIT 100
+"""
+)
+WORD_COUNT_PER_DOCUMENT_SQL = (
+    _SQL_TOKENS + "SELECT doc_path, word, count(*) AS cnt FROM words GROUP BY 1, 2"
+)
+WORD_DOCUMENT_FREQUENCY_SQL = (
+    _SQL_TOKENS
+    + "SELECT word, count(DISTINCT doc_path) AS docs, count(*) AS cnt FROM words GROUP BY word"
+)
