@@ -23,15 +23,8 @@ from linetally.session import work_dir
 _SUMMARY_SCHEMA = "key string, cnt long, is_total boolean"
 
 
-def _reduce(summary: pd.Series, capacity: int) -> pd.Series:
-    if len(summary) <= capacity:
-        return summary
-    cut = summary.nlargest(capacity + 1).iloc[-1]
-    summary = summary - cut
-    return summary[summary > 0]
-
-
 def _summarize(capacity: int):
+    # Self-contained so that Python workers need only pandas to run it.
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         total = 0
@@ -39,7 +32,11 @@ def _summarize(capacity: int):
             keys = batch["key"]
             total += len(keys)
             counts = keys.value_counts(dropna=False)
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), capacity)
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
         out = pd.DataFrame(
             {"key": summary.index.astype(object), "cnt": summary.values.astype("int64")}
         )

@@ -47,7 +47,7 @@ def sort_counts_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Expected results in DuckDB SQL over ``count_lines``: strip trailing TABs,
 # split on TAB, count = strict 32-bit integer in field 1.
-_SQL_COUNTS = r"""
+COUNT_LINES_CTE_SQL = r"""
 WITH split AS (
   SELECT *, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM count_lines),
 counts AS (
@@ -57,16 +57,16 @@ counts AS (
   FROM split)
 """
 PARSE_COUNT_LINES_SQL = (
-    _SQL_COUNTS + "SELECT line_id, ip, CAST(cnt AS BIGINT) AS cnt FROM counts WHERE cnt IS NOT NULL"
+    COUNT_LINES_CTE_SQL + "SELECT line_id, ip, CAST(cnt AS BIGINT) AS cnt FROM counts WHERE cnt IS NOT NULL"
 )
 REJECT_COUNT_LINES_SQL = (
-    _SQL_COUNTS + "SELECT line_id, file_name, line_no, value FROM counts WHERE cnt IS NULL"
+    COUNT_LINES_CTE_SQL + "SELECT line_id, file_name, line_no, value FROM counts WHERE cnt IS NULL"
 )
 MERGE_COUNT_FILES_SQL = (
-    _SQL_COUNTS
+    COUNT_LINES_CTE_SQL
     + "SELECT ip, sum(cnt) AS cnt, count(DISTINCT file_name) AS files FROM counts "
     + "WHERE cnt IS NOT NULL GROUP BY ip"
 )
 SORT_COUNTS_DESC_SQL = (
-    _SQL_COUNTS + "SELECT ip, CAST(cnt AS BIGINT) AS cnt FROM counts WHERE cnt IS NOT NULL"
+    COUNT_LINES_CTE_SQL + "SELECT ip, CAST(cnt AS BIGINT) AS cnt FROM counts WHERE cnt IS NOT NULL"
 )

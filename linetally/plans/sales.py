@@ -186,7 +186,7 @@ def purchases_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Expected results in DuckDB SQL over ``customer_lines`` and ``purchase_lines``.
 # The fragments restate the line grammar: strip trailing TABs, split on TAB,
 # strict integer id, strict decimal amount, last (file_name, line_no) wins.
-_SQL_PARSED = r"""
+PARSED_LINES_CTE_SQL = r"""
 WITH cust_split AS (
   SELECT *, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM customer_lines),
 customers AS (
@@ -218,23 +218,23 @@ purchases AS (
 valid_purchases AS (SELECT * FROM purchases WHERE id IS NOT NULL AND amount IS NOT NULL)
 """
 PARSE_CUSTOMER_LINES_SQL = (
-    _SQL_PARSED + "SELECT line_id, file_name, line_no, id, name FROM valid_customers"
+    PARSED_LINES_CTE_SQL + "SELECT line_id, file_name, line_no, id, name FROM valid_customers"
 )
 PARSE_PURCHASE_LINES_SQL = (
-    _SQL_PARSED + "SELECT line_id, id, amount, amount_text FROM valid_purchases"
+    PARSED_LINES_CTE_SQL + "SELECT line_id, id, amount, amount_text FROM valid_purchases"
 )
 REJECT_CUSTOMER_LINES_SQL = (
-    _SQL_PARSED + "SELECT line_id, file_name, line_no, value FROM customers WHERE id IS NULL"
+    PARSED_LINES_CTE_SQL + "SELECT line_id, file_name, line_no, value FROM customers WHERE id IS NULL"
 )
 REJECT_PURCHASE_LINES_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + "SELECT line_id, file_name, line_no, value FROM purchases "
     + "WHERE id IS NULL OR amount IS NULL"
 )
-CUSTOMER_LOOKUP_SQL = _SQL_PARSED + "SELECT id, name FROM lookup"
-DISTINCT_AMOUNTS_SQL = _SQL_PARSED + "SELECT DISTINCT id, amount FROM valid_purchases"
+CUSTOMER_LOOKUP_SQL = PARSED_LINES_CTE_SQL + "SELECT id, name FROM lookup"
+DISTINCT_AMOUNTS_SQL = PARSED_LINES_CTE_SQL + "SELECT DISTINCT id, amount FROM valid_purchases"
 UNION_TAGGED_SOURCES_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + """
 SELECT 'name' AS tag, line_id, id, name, CAST(NULL AS DOUBLE) AS amount FROM valid_customers
 UNION ALL
@@ -242,30 +242,30 @@ SELECT 'sale', line_id, id, CAST(NULL AS VARCHAR), amount FROM valid_purchases
 """
 )
 PURCHASES_SECONDARY_SORT_SQL = (
-    _SQL_PARSED + "SELECT id, amount, amount_text FROM valid_purchases"
+    PARSED_LINES_CTE_SQL + "SELECT id, amount, amount_text FROM valid_purchases"
 )
 JOIN_DISTINCT_SALES_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + """
 SELECT s.id, coalesce(l.name, '') AS name, s.amount
 FROM (SELECT DISTINCT id, amount FROM valid_purchases) s LEFT JOIN lookup l USING (id)
 """
 )
 JOIN_SORTED_SALES_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + """
 SELECT p.line_id, p.id, l.name, p.amount_text FROM valid_purchases p JOIN lookup l USING (id)
 """
 )
 JOIN_BROADCAST_LOOKUP_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + """
 SELECT p.line_id, p.id, coalesce(l.name, 'NotName') AS name, p.amount
 FROM valid_purchases p LEFT JOIN lookup l USING (id)
 """
 )
 CUSTOMER_PURCHASE_TOTALS_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + """
 SELECT p.id, l.name, count(*) AS purchases, count(DISTINCT p.amount) AS amounts,
        sum(p.amount) AS total
@@ -273,7 +273,7 @@ FROM valid_purchases p LEFT JOIN lookup l USING (id) GROUP BY p.id, l.name
 """
 )
 CUSTOMER_RANKING_BY_PURCHASES_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + """
 SELECT row_number() OVER (ORDER BY purchases DESC, name) AS pos, name, purchases FROM (
   SELECT coalesce(l.name, 'NotName') AS name, count(*) AS purchases
@@ -281,24 +281,24 @@ SELECT row_number() OVER (ORDER BY purchases DESC, name) AS pos, name, purchases
 """
 )
 UNMATCHED_PURCHASES_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + """
 SELECT line_id, id, amount FROM valid_purchases
 WHERE id NOT IN (SELECT id FROM valid_customers)
 """
 )
 CUSTOMERS_WITHOUT_PURCHASES_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + "SELECT id, name FROM lookup WHERE id NOT IN (SELECT id FROM valid_purchases)"
 )
 DUPLICATE_CUSTOMER_IDS_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + """
 SELECT c.id, count(*) AS lines, count(DISTINCT c.name) AS names, any_value(l.name) AS name
 FROM valid_customers c JOIN lookup l USING (id) GROUP BY c.id HAVING count(*) >= 2
 """
 )
 PURCHASES_PER_DAY_SQL = (
-    _SQL_PARSED
+    PARSED_LINES_CTE_SQL
     + "SELECT day, count(*) AS purchases, sum(amount) AS total FROM valid_purchases GROUP BY day"
 )

@@ -75,7 +75,7 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Expected results in DuckDB SQL over the ``text_lines`` table.  DuckDB's
 # lower() maps a final capital sigma to a medial one and a dotted capital I
 # to a plain i, so both are rewritten to their full-mapping forms first.
-_SQL_TOKENS = r"""
+WORDS_CTE_SQL = r"""
 WITH toks AS (
   SELECT line_id, doc_path, regexp_extract_all(value, '[^ \t\n\r\f]+') AS t FROM text_lines),
 tokens AS (
@@ -89,18 +89,18 @@ words AS (
               ELSE low END AS word
   FROM lowered)
 """
-TOKENIZE_WORDS_SQL = _SQL_TOKENS + "SELECT line_id, CAST(pos AS INTEGER) AS pos, token FROM tokens"
-NORMALIZE_WORDS_SQL = _SQL_TOKENS + "SELECT line_id, CAST(pos AS INTEGER) AS pos, word FROM words"
-WORD_COUNT_SQL = _SQL_TOKENS + "SELECT word, count(*) AS cnt FROM words GROUP BY word"
+TOKENIZE_WORDS_SQL = WORDS_CTE_SQL + "SELECT line_id, CAST(pos AS INTEGER) AS pos, token FROM tokens"
+NORMALIZE_WORDS_SQL = WORDS_CTE_SQL + "SELECT line_id, CAST(pos AS INTEGER) AS pos, word FROM words"
+WORD_COUNT_SQL = WORDS_CTE_SQL + "SELECT word, count(*) AS cnt FROM words GROUP BY word"
 WORD_RANKING_SQL = (
-    _SQL_TOKENS
+    WORDS_CTE_SQL
     + """
 SELECT row_number() OVER (ORDER BY cnt DESC, word) AS pos, word, cnt
 FROM (SELECT word, count(*) AS cnt FROM words GROUP BY word)
 """
 )
 TOP_WORDS_SQL = (
-    _SQL_TOKENS
+    WORDS_CTE_SQL
     + """
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
 FROM (SELECT word, count(*) AS cnt FROM words GROUP BY word)
@@ -108,9 +108,9 @@ ORDER BY cnt DESC, word LIMIT 100
 """
 )
 WORD_COUNT_PER_DOCUMENT_SQL = (
-    _SQL_TOKENS + "SELECT doc_path, word, count(*) AS cnt FROM words GROUP BY 1, 2"
+    WORDS_CTE_SQL + "SELECT doc_path, word, count(*) AS cnt FROM words GROUP BY 1, 2"
 )
 WORD_DOCUMENT_FREQUENCY_SQL = (
-    _SQL_TOKENS
+    WORDS_CTE_SQL
     + "SELECT word, count(DISTINCT doc_path) AS docs, count(*) AS cnt FROM words GROUP BY word"
 )

@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+def _package_root() -> str:
+    """Folder holding the ``linetally`` package, for local Python workers."""
+    return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def local_session(cores: int = 8, app_name: str = "linetally") -> SparkSession:
     """A local session tuned for small inputs: few shuffle partitions, AQE on,
     UTC session time, web UI off."""
@@ -30,6 +35,7 @@ def local_session(cores: int = 8, app_name: str = "linetally") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.executorEnv.PYTHONPATH", _package_root())
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
