@@ -315,3 +315,10 @@ REJECT_ACCESS_LINES_SQL = (
     + r' "[^ \t]+ [^ \t]+ [^ \t]+" [0-9]{3} (?:[0-9]+|-) "[^"]*" "[^"]*"\z'
     + "')"
 )
+HOURLY_CLIENT_COUNTS_SQL = (
+    _SQL_TIMED
+    + """
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, client, count(*) AS cnt
+FROM valid_timed GROUP BY 1, 2
+"""
+)
