@@ -22,11 +22,16 @@ def _package_root() -> str:
     return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def local_session(cores: int = 8, app_name: str = "linetally") -> SparkSession:
+def local_session(
+    cores: int = 8, app_name: str = "linetally", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session tuned for small inputs: few shuffle partitions, AQE on,
-    UTC session time, web UI off."""
+    UTC session time, web UI off; ``checkpoint_dir`` becomes its work folder."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_DIR_KEY, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -61,7 +66,6 @@ def work_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_DIR_KEY} to a shared folder; cluster jobs need one"
         )
     local = tempfile.mkdtemp(prefix="linetally-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
 
