@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from linetally.functions.access_log import (
     client_key,
-    event_time,
-    request_fields,
+    has_request,
+    request_columns,
+    stamp_time,
     utc_day,
     utc_hour_start,
     well_formed_access_line,
+    with_located,
 )
 from linetally.operators.counting import client_counts
 from linetally.operators.ordering import sort_by_count_desc, top_k
@@ -71,9 +73,12 @@ def client_count_per_log_file(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with a readable stamp: adds ``client`` and ``event_time`` (UTC)."""
+    """Lines with a readable stamp: adds ``client``, ``event_time`` (UTC) and
+    ``located`` (the stamp and any request after it, for
+    :func:`request_lines`).  The line is scanned by one regular expression."""
     return (
-        lines.withColumn("event_time", event_time(F.col("value")))
+        with_located(lines)
+        .withColumn("event_time", stamp_time(F.col("located")))
         .filter(F.col("event_time").isNotNull())
         .withColumn("client", client_key(F.col("value")))
     )
@@ -82,8 +87,8 @@ def timed_lines(lines: DataFrame) -> DataFrame:
 def request_lines(lines: DataFrame) -> DataFrame:
     """Timed lines whose stamp is followed by a readable request: adds
     ``method, path, proto, status, bytes``."""
-    req = timed_lines(lines).withColumn("req", request_fields(F.col("value")))
-    return req.filter(F.col("req").isNotNull()).select("*", "req.*").drop("req")
+    timed = timed_lines(lines).filter(has_request(F.col("located")))
+    return timed.withColumns(request_columns(F.col("located")))
 
 
 def requests_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.access_log import client_key, event_time, utc_hour_start
+from linetally.functions.access_log import (
+    client_key,
+    stamp_time,
+    utc_hour_start,
+    with_located,
+)
 from linetally.operators.counting import words
 from linetally.streaming.sinks import per_batch_writer
 
@@ -53,7 +58,8 @@ def word_count_updates(lines: DataFrame) -> DataFrame:
 
 def _timed(lines: DataFrame) -> DataFrame:
     return (
-        lines.withColumn("event_time", event_time(F.col("value")))
+        with_located(lines)
+        .withColumn("event_time", stamp_time(F.col("located")))
         .filter(F.col("event_time").isNotNull())
         .withColumn("client", client_key(F.col("value")))
     )
