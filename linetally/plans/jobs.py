@@ -4,7 +4,9 @@ Each job reads folders of text files, computes its table with the operators
 of this package, orders it, and writes ``key TAB value`` text part files.
 Because the final ``orderBy`` range-partitions the rows, part files hold
 consecutive key ranges: reading them in name order gives the whole output in
-order without squeezing it through one task.
+order without squeezing it through one task.  Where many lines can share a
+sort key, a unique line id is added as the last key so that even a hot key's
+lines are spread over several ranges.
 
 Lines that cannot be parsed are written to a quarantine folder with their
 file and line number instead of failing the job.  Jobs that replace an
@@ -76,8 +78,9 @@ def ip_count_desc_job(
     to ``quarantine_path`` with their file and line number."""
     records = tsv.count_records(_file_lines(spark, input_path))
     _quarantine(records.filter(~F.col("valid")), quarantine_path)
-    valid = records.filter("valid").select("ip", "cnt")
-    write_tsv(sort_by_count_desc(valid, "ip", "cnt"), output_path)
+    valid = records.filter("valid")
+    ordered = valid.orderBy(F.col("cnt").desc(), F.col("ip").asc(), F.col("line_id").asc())
+    write_tsv(ordered.select("ip", "cnt"), output_path)
 
 
 def ip_count_ranked_job(
@@ -146,7 +149,11 @@ def sales_sorted_join_job(
     purchases, lookup = _sales_inputs(
         spark, customers_path, purchases_path, output_path, quarantine_path
     )
-    rows = join_sorted_sales(purchases, lookup).orderBy("id", "amount", "amount_text")
+    # line_id breaks ties only to let the range partitioner split a hot
+    # customer's identical lines; the written text is the same either way.
+    rows = join_sorted_sales(purchases, lookup).orderBy(
+        "id", "amount", "amount_text", "line_id"
+    )
     out = rows.select("name", "amount_text")
     write_tsv(out, output_path, overwrite=True, inputs=[customers_path, purchases_path])
 
@@ -164,7 +171,7 @@ def sales_lookup_join_job(
     purchases, lookup = _sales_inputs(
         spark, customers_path, purchases_path, output_path, quarantine_path
     )
-    rows = join_broadcast_lookup(purchases, lookup).orderBy("name", "amount")
+    rows = join_broadcast_lookup(purchases, lookup).orderBy("name", "amount", "line_id")
     out = rows.select("name", java_double_text(F.col("amount")).alias("amount"))
     write_tsv(out, output_path, overwrite=True, inputs=[customers_path, purchases_path])
 
