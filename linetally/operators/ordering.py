@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.session import work_dir
+
 _PID = "__pid"
 _MID = "__mid"
 
@@ -36,6 +38,7 @@ def with_position(df: DataFrame, order: list[Column], pos: str = "pos") -> DataF
     are well defined.  Work is spread over the range partitions of the sort;
     only one row per partition meets in the offset computation.
     """
+    work_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn(_PID, F.spark_partition_id())
