@@ -27,7 +27,9 @@ _FIELDS = "__fields"
 
 
 def _with_fields(lines: DataFrame, value: str) -> DataFrame:
-    return lines.withColumn(_FIELDS, split_fields(F.col(value)))
+    # The one-element generator keeps the split from being copied into every
+    # filter that Catalyst pushes below it: each line is split once.
+    return lines.select("*", F.explode(F.array(split_fields(F.col(value)))).alias(_FIELDS))
 
 
 def customer_records(lines: DataFrame, value: str = "value") -> DataFrame:
