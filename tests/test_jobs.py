@@ -146,3 +146,12 @@ def test_sales_job_rerun_replaces_output(spark, tmp_path, sales_folders):
     jobs.sales_sorted_join_job(spark, users, sales, out)
     jobs.sales_sorted_join_job(spark, users, sales, out)
     assert len(lines_of(spark, out)) == 6
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from linetally.__main__ import build_parser, run
+
+    write(tmp_path / "t" / "a.txt", "b a\na\n")
+    out = str(tmp_path / "cli-out")
+    run(build_parser().parse_args(["word-count", str(tmp_path / "t"), out]), spark)
+    assert lines_of(spark, out) == ["a\t2", "b\t1"]
