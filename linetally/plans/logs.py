@@ -300,14 +300,15 @@ DISTINCT_CLIENTS_PER_DAY_SQL = (
 LATE_ACCESS_LINES_SQL = (
     _SQL_TIMED
     + """
-SELECT line_id, client, ts AT TIME ZONE 'UTC' AS event_time, arrived_at,
+SELECT line_id, client, ts AT TIME ZONE 'UTC' AS event_time,
+       arrived_at AT TIME ZONE 'UTC' AS arrived_at,
        CAST(floor((epoch_us(arrived_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS delay_s
 FROM valid_timed
 WHERE floor((epoch_us(arrived_at) - epoch_us(ts)) / 1000000) > 3600
 """
 )
 DEDUPE_ACCESS_LINES_SQL = """
-SELECT line_id, log_file, arrived_at, value, copies FROM (
+SELECT line_id, log_file, arrived_at AT TIME ZONE 'UTC' AS arrived_at, value, copies FROM (
   SELECT line_id, log_file, arrived_at, value,
          count(*) OVER (PARTITION BY value) AS copies,
          row_number() OVER (PARTITION BY value ORDER BY arrived_at, line_id) AS rn
