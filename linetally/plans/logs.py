@@ -173,8 +173,11 @@ def dedupe_access_log(lines: DataFrame) -> DataFrame:
     first = F.min_by(
         F.struct("line_id", "log_file", "arrived_at"), F.struct("arrived_at", "line_id")
     )
+    # The aggregate sorts by its keys; a 64-bit hash of the text in front
+    # makes most comparisons one number instead of a long common prefix
+    # (lines start alike).  Groups are unchanged: the hash is of the text.
     return (
-        lines.groupBy("value")
+        lines.groupBy(F.xxhash64("value").alias("text_hash"), "value")
         .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
         .select("first.line_id", "first.log_file", "first.arrived_at", "value", "copies")
     )
