@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.access_log import client_key
-from linetally.session import fresh_path, work_dir
+from linetally.session import fresh_path, hadoop_path, work_dir
 from linetally.sources.tables import read_table
 
 COMMIT_MARKER = "_COMMITTED"
@@ -36,15 +36,9 @@ def arrival_day(log_file):
     return F.regexp_extract(log_file, _DAY_IN_PATH, 1).try_cast("date")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _versions(spark: SparkSession, store: str) -> tuple[list[int], list[int]]:
     """(all version numbers, committed version numbers) found in ``store``."""
-    fs, root = _fs(spark, store)
+    fs, root = hadoop_path(spark, store)
     if not fs.exists(root):
         return [], []
     every, committed = [], []
@@ -65,7 +59,7 @@ def _version_path(store: str, number: int) -> str:
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     stream = fs.open(hpath)
     jvm = spark.sparkContext._jvm
     try:
@@ -75,7 +69,7 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     out = fs.create(hpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()

@@ -75,26 +75,15 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) handles for ``path`` on its (possibly remote) file
+    system, for metadata operations such as listing and small marker files."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and qualified with its file system scheme."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hadoop_path).toString())
-
-
-def local_file_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used by Python."""
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+    fs, hpath = hadoop_path(spark, path)
+    return str(fs.makeQualified(hpath).toString())
