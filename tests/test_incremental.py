@@ -6,6 +6,7 @@ from linetally.plans.incremental import read_store, upsert_daily_counts
 
 
 def log_rows(spark):
+    # Made-up log lines, three arrival days.
     rows = [
         (1, "logs/2026-03-01/node0001.access.log", "a x"),
         (2, "logs/2026-03-01/node0002.access.log", "b y"),

@@ -67,6 +67,7 @@ def test_word_count_job(spark, tmp_path):
     assert lines_of(spark, out) == ["\t1", "hello\t3", "wait..\t1", "why?\t1"]
 
 
+# Made-up users and sales in the TAB-separated layouts.
 USERS = "1\tAllenStandard\n2\tSmithPremium\n3\tStevensStandard\n4\tHafezPreimum\n"
 SALES = (
     "1\t35.9\t2010-01-25\n2\t23.2\t2013-04-11\n4\t50.0\t2012-11-02\n"

@@ -57,6 +57,7 @@ def test_secondary_sort_layout(spark):
 
 
 def test_last_per_key_and_lookup(spark):
+    # Made-up customer lines with repeated ids.
     rows = [
         (1, "b-01.tsv", 2, "Old"),
         (1, "b-02.tsv", 1, "New"),

@@ -20,6 +20,7 @@ def access_batch(spark, rows):
 
 
 def line(ip, stamp):
+    """A made-up combined-log line for the tests."""
     return f'{ip} - - [{stamp} +0000] "GET / HTTP/1.1" 200 1 "-" "-"'
 
 
@@ -30,6 +31,7 @@ def land(spark, df, landing, name):
 
 
 def test_restart_counts_each_row_once(spark, tmp_path):
+    # Made-up log lines landing in three files.
     landing = tmp_path / "landing"
     landing.mkdir()
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
