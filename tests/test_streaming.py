@@ -86,3 +86,35 @@ def test_watermark_finalizes_hours_and_drops_late_rows(spark, tmp_path):
     assert got[0] == (dt.datetime(2026, 3, 1, 10), "a", 2)
     assert (dt.datetime(2026, 3, 1, 13), "b", 1) in got
     assert all(c != 3 for _, _, c in got)
+
+
+def test_purchase_lookup_stream_names_and_quarantines(spark, tmp_path):
+    from linetally.operators.keyed import customer_lookup
+    from linetally.streaming.counts import STORED_LINE_SCHEMA
+    from linetally.streaming.lookup import NAMED_SCHEMA, REJECT_SCHEMA, start_purchase_lookup
+    from linetally.streaming.sinks import read_appended
+
+    # Made-up customers and purchase lines.
+    customers = customer_lookup(spark.createDataFrame(
+        [(1, "a.tsv", 1, "Ann"), (1, "b.tsv", 1, "Ann B"), (2, "a.tsv", 2, "Bob")],
+        "id long, file_name string, line_no long, name string",
+    ))
+    landing = tmp_path / "purchases"
+    landing.mkdir()
+    named, rejects, ckpt = (str(tmp_path / n) for n in ("named", "rejects", "ckpt"))
+    stream = read_line_stream(spark, str(landing), STORED_LINE_SCHEMA)
+    query = start_purchase_lookup(stream, customers, named, rejects, ckpt)
+    try:
+        batches = [
+            [(1, "p", 1, "1\t10.50\t2026-03-01"), (2, "p", 2, "id\tamount\tdate")],
+            [(3, "p", 3, "9\t-0.0"), (4, "p", 4, "2\tN/A"), (5, "p", 5, "2\t3")],
+        ]
+        for i, rows in enumerate(batches):
+            land(spark, spark.createDataFrame(rows, STORED_LINE_SCHEMA), str(landing), f"p{i}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in read_appended(spark, named, NAMED_SCHEMA).collect())
+    assert got == [(1, 1, "Ann B", 10.5), (3, 9, "NotName", 0.0), (5, 2, "Bob", 3.0)]
+    bad = sorted(r.line_id for r in read_appended(spark, rejects, REJECT_SCHEMA).collect())
+    assert bad == [2, 4]
