@@ -186,3 +186,32 @@ def test_approx_quantiles_rank_error(spark):
         at_or_below = sum(1 for x in vals if x <= v)
         assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n
         assert v in vals
+
+
+def test_hot_customer_partition_is_split_in_sort_merge_join(spark):
+    # Made-up purchases where one customer holds most of the rows.
+    rows = [(i, 7 if i % 4 else i % 50, float(i % 97), "x") for i in range(40000)]
+    sales = spark.createDataFrame(rows, "line_id long, id long, amount double, amount_text string")
+    lookup = spark.createDataFrame([(i, f"n{i}") for i in range(50)], "id long, name string")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = join_sorted_sales(sales, lookup)
+        assert len(joined.collect()) == 40000
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in final and "skew=true" in final
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
