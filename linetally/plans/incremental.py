@@ -10,8 +10,9 @@ into it with one full outer join on the client, and writes the next version.
   input again changes nothing.
 * Resume: a run stopped mid-write leaves a version without a marker; it is
   ignored, and the next run continues from the next unapplied day.
-* Scale: the pending days are counted per (day, client) in one scan, and
-  each day then rewrites a table with one row per client, not per request.
+* Scale: the unapplied days are counted per (day, client) in one scan of
+  the log, and each day then rewrites a table with one row per client, not
+  per request.
 """
 
 from __future__ import annotations
@@ -113,17 +114,16 @@ def commit_version(
     return spark.read.parquet(f"{path}/table")
 
 
-def daily_client_counts(lines: DataFrame, days: list) -> DataFrame:
-    """``day, client, cnt`` for the given arrival days, in one scan."""
+def daily_client_counts(lines: DataFrame, skip_days: set) -> DataFrame:
+    """``day, client, cnt`` for every arrival day not in ``skip_days``, in one
+    scan of ``lines``."""
     keyed = lines.select(
         arrival_day(F.col("log_file")).alias("day"),
         client_key(F.col("value")).alias("client"),
-    )
-    return (
-        keyed.filter(F.col("day").isin(days))
-        .groupBy("day", "client")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    ).filter(F.col("day").isNotNull())
+    if skip_days:
+        keyed = keyed.filter(~F.col("day").isin(sorted(skip_days)))
+    return keyed.groupBy("day", "client").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def upsert_daily_counts(
@@ -132,24 +132,16 @@ def upsert_daily_counts(
     """Apply every not yet applied arrival day of ``lines`` in date order
     (at most ``max_days`` of them) and return the stored table.
 
-    The pending days are counted per client in one pass and checkpointed;
-    each day is then merged and committed as its own version.
+    The unapplied days are counted per client in one scan and checkpointed;
+    the list of days comes from that small table, and each day is then
+    merged and committed as its own version.
     """
     table, applied = read_store(spark, store)
-    days = sorted(
-        r["day"]
-        for r in lines.select(arrival_day(F.col("log_file")).alias("day"))
-        .distinct()
-        .filter(F.col("day").isNotNull())
-        .collect()
-    )
-    pending = [d for d in days if d not in applied]
+    work_dir(spark)
+    per_day = daily_client_counts(lines, applied).checkpoint(eager=True)
+    pending = sorted(r["day"] for r in per_day.select("day").distinct().collect())
     if max_days is not None:
         pending = pending[:max_days]
-    if not pending:
-        return table
-    work_dir(spark)
-    per_day = daily_client_counts(lines, pending).checkpoint(eager=True)
     for day in pending:
         merged = merge_day(table, per_day.filter(F.col("day") == F.lit(day)), day)
         applied = applied | {day}
