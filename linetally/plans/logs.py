@@ -23,7 +23,7 @@ from linetally.functions.access_log import (
     with_located,
 )
 from linetally.operators.counting import client_counts
-from linetally.operators.ordering import sort_by_count_desc, top_k
+from linetally.operators.ordering import sort_by_count_desc, sort_by_key, top_k
 from linetally.session import fresh_path
 from linetally.sources.sinks import write_table
 from linetally.sources.tables import read_table
@@ -52,7 +52,7 @@ def ip_count_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ip_count_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``client, cnt`` ordered by client text (so ``10.1`` precedes ``9.1``)."""
-    return ip_count(spark, tables_dir).orderBy("client")
+    return sort_by_key(ip_count(spark, tables_dir), "client")
 
 
 def top_clients(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
