@@ -218,8 +218,10 @@ def hourly_client_counts(lines: DataFrame) -> DataFrame:
 def sampled_ip_count(
     spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 17
 ) -> DataFrame:
-    """``client, sampled, cnt``: per-client line counts estimated from a
-    Bernoulli sample of the log at ``fraction``, scaled by ``1/fraction``.
+    """``client, sampled, cnt, stderr``: per-client line counts estimated
+    from a Bernoulli sample of the log at ``fraction``, scaled by
+    ``1/fraction``, with the estimate's standard error
+    ``sqrt(sampled * (1 - fraction)) / fraction``.
 
     Sampling is done per task before any shuffle, so the aggregation sees
     only the sampled rows."""
@@ -231,6 +233,9 @@ def sampled_ip_count(
         .groupBy("client")
         .agg(F.count(F.lit(1)).alias("sampled"))
         .withColumn("cnt", F.col("sampled") / F.lit(fraction))
+        .withColumn(
+            "stderr", F.sqrt(F.col("sampled") * F.lit(1.0 - fraction)) / F.lit(fraction)
+        )
     )
 
 
