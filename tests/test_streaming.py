@@ -118,3 +118,18 @@ def test_purchase_lookup_stream_names_and_quarantines(spark, tmp_path):
     assert got == [(1, 1, "Ann B", 10.5), (3, 9, "NotName", 0.0), (5, 2, "Bob", 3.0)]
     bad = sorted(r.line_id for r in read_appended(spark, rejects, REJECT_SCHEMA).collect())
     assert bad == [2, 4]
+
+
+def test_replayed_batch_is_published_once(spark, tmp_path):
+    from linetally.streaming.sinks import per_batch_writer, read_appended
+
+    sink = str(tmp_path / "replay")
+    write = per_batch_writer(sink)
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "client string, cnt long")
+    write(batch, 0)
+    write(spark.createDataFrame([("a", 3)], "client string, cnt long"), 1)
+    write(spark.createDataFrame([("a", 3)], "client string, cnt long"), 1)
+    got = sorted(tuple(r) for r in read_appended(spark, sink, "client string, cnt long").collect())
+    assert got == [("a", 1), ("a", 3), ("b", 2)]
+    latest = read_latest(spark, sink, "client string, cnt long", ["client"], ["cnt"])
+    assert dict(latest.collect()) == {"a": 3, "b": 2}
