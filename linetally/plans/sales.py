@@ -157,7 +157,9 @@ def unmatched_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customers_without_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, name``: customers with no valid purchase, with their current name."""
     bought = purchase_rows(spark, tables_dir).select("id").distinct()
-    return lookup(spark, tables_dir).join(bought, "id", "left_anti").select("id", "name")
+    return lookup_join(lookup(spark, tables_dir), bought, "id", "left_anti").select(
+        "id", "name"
+    )
 
 
 def duplicate_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
