@@ -1,6 +1,7 @@
 """Command-line entry point for the batch jobs.
 
-    spark-submit -m linetally <job> <paths...>   (or: python -m linetally ...)
+    python -m linetally <job> <paths...>
+    spark-submit --py-files linetally.zip linetally/__main__.py <job> <paths...>
 
 Jobs:
   word-count       INPUT OUTPUT
