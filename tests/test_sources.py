@@ -123,3 +123,28 @@ def test_no_python_in_text_plans(spark, tmp_path):
     for df in (client_counts(lines), word_counts(lines)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
+
+
+def test_numbered_lines_across_many_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    want = []
+    for f in range(3):
+        lines = [f"file{f}-line{i:05d}-" + "x" * (i % 37) for i in range(4000)]
+        (folder / f"part-{f:05d}.txt").write_text("\n".join(lines) + "\n")
+        want += [(f"part-{f:05d}.txt", i + 1, line) for i, line in enumerate(lines)]
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    previous = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        df = read_numbered_lines(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 10
+        rows = df.collect()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    got = sorted((os.path.basename(r.file), r.line_no, r.value) for r in rows)
+    assert got == sorted(want)
+    by_pos = [r.value for r in sorted(rows, key=lambda r: r.pos)]
+    assert by_pos == [w[2] for w in want]
