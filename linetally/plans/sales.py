@@ -11,15 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import (
-    join_broadcast_lookup as broadcast_lookup_join,
-)
-from linetally.operators.joins import (
-    join_distinct_sales as distinct_sales_join,
-)
-from linetally.operators.joins import (
-    join_sorted_sales as sorted_sales_join,
-)
+from linetally.operators import joins
 from linetally.operators.joins import lookup_join, size_checked_broadcast
 from linetally.operators.keyed import customer_lookup, distinct_per_key, union_tagged
 from linetally.operators.ordering import secondary_sort, with_position
@@ -45,10 +37,14 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, file_name, line_no, id, name`` for every valid customer
+    line, repeats kept; the name keeps quotes, spaces and case."""
     return customer_rows(spark, tables_dir)
 
 
 def parse_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, id, amount, amount_text`` for every valid purchase line;
+    ``amount_text`` is the amount field exactly as written."""
     return purchase_rows(spark, tables_dir)
 
 
@@ -100,18 +96,24 @@ def purchases_secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_distinct_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, name, amount``: distinct amounts per id, name ``''`` if unknown."""
-    return distinct_sales_join(purchase_rows(spark, tables_dir), lookup(spark, tables_dir))
+    return joins.join_distinct_sales(
+        purchase_rows(spark, tables_dir), lookup(spark, tables_dir)
+    )
 
 
 def join_sorted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, id, name, amount_text``: purchases of known customers."""
-    joined = sorted_sales_join(purchase_rows(spark, tables_dir), lookup(spark, tables_dir))
+    joined = joins.join_sorted_sales(
+        purchase_rows(spark, tables_dir), lookup(spark, tables_dir)
+    )
     return joined.select("line_id", "id", "name", "amount_text")
 
 
 def join_broadcast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, id, name, amount``: every purchase, ``NotName`` if unknown."""
-    return broadcast_lookup_join(purchase_rows(spark, tables_dir), lookup(spark, tables_dir))
+    return joins.join_broadcast_lookup(
+        purchase_rows(spark, tables_dir), lookup(spark, tables_dir)
+    )
 
 
 def customer_purchase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
