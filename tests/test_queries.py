@@ -67,6 +67,8 @@ SCALES = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_query_matches_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
     query, sql = PAIRS[name]
     assert_same(query(spark, folder), sql, folder)
 
