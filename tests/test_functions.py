@@ -197,3 +197,15 @@ def test_java_double_text(spark):
     df = spark.createDataFrame([(50.0,), (1e7,), (0.001,), (0.0001,), (10.5,), (-5.0,)], "d double")
     got = [r[0] for r in df.select(java_double_text(F.col("d"))).collect()]
     assert got == ["50.0", "1.0E7", "0.001", "1.0E-4", "10.5", "-5.0"]
+
+
+def test_only_the_first_stamp_counts(spark):
+    # Made-up line with two stamps; only the second is followed by a request.
+    line = (
+        "h - - [01/Mar/2026:00:00:00 +0000] x "
+        '[02/Mar/2026:00:00:00 +0000] "GET / HTTP/1.1" 200 1'
+    )
+    row = one_col(spark, [line]).select(
+        event_time(F.col("value")).alias("ts"), request_fields(F.col("value")).alias("r")
+    ).first()
+    assert row.ts == dt.datetime(2026, 3, 1) and row.r is None
