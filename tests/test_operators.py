@@ -215,3 +215,17 @@ def test_hot_customer_partition_is_split_in_sort_merge_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_with_position_under_coalesced_range_partitions(spark):
+    rng = random.Random(21)
+    rows = [(f"k{i:05d}", rng.randint(0, 9)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, n long").repartition(17)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        got = with_position(df, [F.col("n").asc(), F.col("k").desc()], "p").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    want = sorted(rows, key=lambda r: (r[1], [-ord(c) for c in r[0]]))
+    assert sorted((r.p, r.k, r.n) for r in got) == [(i + 1, k, n) for i, (k, n) in enumerate(want)]
