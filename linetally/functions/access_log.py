@@ -134,5 +134,6 @@ def request_fields(line: Column) -> Column:
 
 
 def well_formed_access_line(line: Column) -> Column:
-    """True when the whole line matches the combined log format exactly."""
-    return line.rlike(WELL_FORMED_PATTERN)
+    """True when the whole line matches the combined log format exactly
+    (false for a NULL line)."""
+    return F.coalesce(line.rlike(WELL_FORMED_PATTERN), F.lit(False))

@@ -323,11 +323,11 @@ SELECT line_id, log_file, arrived_at AT TIME ZONE 'UTC' AS arrived_at, value, co
   FROM access_lines) WHERE rn = 1
 """
 REJECT_ACCESS_LINES_SQL = (
-    "SELECT line_id, log_file, value FROM access_lines WHERE NOT regexp_matches(value, '"
+    "SELECT line_id, log_file, value FROM access_lines WHERE NOT coalesce(regexp_matches(value, '"
     + r"^[^ \t]+ [^ \t]+ [^ \t]+ "
     + _SQL_STAMP
     + r' "[^ \t]+ [^ \t]+ [^ \t]+" [0-9]{3} (?:[0-9]+|-) "[^"]*" "[^"]*"\z'
-    + "')"
+    + "'), false)"
 )
 HOURLY_CLIENT_COUNTS_SQL = (
     _SQL_TIMED

@@ -2,8 +2,8 @@
 
 The layouts are positional and applied on read.  A line is split once, each
 field is validated by a strict pattern, and the same expressions give both
-the typed rows (valid lines) and the quarantine report (invalid lines), so
-the two always partition the input exactly.
+the typed rows (valid lines) and the quarantine report (invalid lines, a
+NULL line included), so the two always partition the input exactly.
 
 * customer line: ``id TAB name [TAB ...]``; id a 64-bit integer, name as written.
 * purchase line: ``id TAB amount [TAB date ...]``; amount a decimal number.
@@ -40,7 +40,7 @@ def customer_records(lines: DataFrame, value: str = "value") -> DataFrame:
     return (
         df.withColumn("id", ident)
         .withColumn("name", field(fields, 1))
-        .withColumn("valid", (F.size(fields) >= 2) & ident.isNotNull())
+        .withColumn("valid", F.coalesce((F.size(fields) >= 2) & ident.isNotNull(), F.lit(False)))
         .drop(_FIELDS)
     )
 
@@ -59,7 +59,10 @@ def purchase_records(lines: DataFrame, value: str = "value") -> DataFrame:
         .withColumn("amount_text", amount_text)
         .withColumn("day", strict_date(field(fields, 2)))
         .withColumn(
-            "valid", (F.size(fields) >= 2) & ident.isNotNull() & amount.isNotNull()
+            "valid",
+            F.coalesce(
+                (F.size(fields) >= 2) & ident.isNotNull() & amount.isNotNull(), F.lit(False)
+            ),
         )
         .drop(_FIELDS)
     )
@@ -73,7 +76,7 @@ def count_records(lines: DataFrame, value: str = "value") -> DataFrame:
     return (
         df.withColumn("ip", field(fields, 0))
         .withColumn("cnt", cnt)
-        .withColumn("valid", (F.size(fields) >= 2) & cnt.isNotNull())
+        .withColumn("valid", F.coalesce((F.size(fields) >= 2) & cnt.isNotNull(), F.lit(False)))
         .drop(_FIELDS)
     )
 

@@ -209,3 +209,21 @@ def test_only_the_first_stamp_counts(spark):
         event_time(F.col("value")).alias("ts"), request_fields(F.col("value")).alias("r")
     ).first()
     assert row.ts == dt.datetime(2026, 3, 1) and row.r is None
+
+
+def test_null_lines_go_to_quarantine(spark):
+    # Made-up rows including a NULL line, which the stored tables never hold.
+    df = spark.createDataFrame(
+        [(1, "f", 1, None), (2, "f", 2, "1\tAnn"), (3, "f", 3, "5\t2.5"), (4, "f", 4, "ip\t3")],
+        "line_id long, file_name string, line_no long, value string",
+    )
+    for parse, reject in (
+        (tsv.parse_customer_lines, tsv.reject_customer_lines),
+        (tsv.parse_purchase_lines, tsv.reject_purchase_lines),
+        (tsv.parse_count_lines, tsv.reject_count_lines),
+    ):
+        kept = {r.line_id for r in parse(df).collect()}
+        rejected = {r.line_id for r in reject(df).collect()}
+        assert 1 in rejected and not kept & rejected and kept | rejected == {1, 2, 3, 4}
+    flags = df.select(well_formed_access_line(F.col("value"))).collect()
+    assert [r[0] for r in flags] == [False, False, False, False]
