@@ -86,6 +86,25 @@ def hourly_client_counts_final(lines: DataFrame, allowed_lateness: str) -> DataF
     return hourly.select(F.col("window.start").alias("hour"), "client", "cnt")
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with the number of state partitions set for a new
+    checkpoint (a restarted query keeps the number in its checkpoint).
+
+    The state of an aggregation is split into ``spark.sql.shuffle.partitions``
+    parts when its checkpoint is created; by default this follows the
+    cluster's parallelism, so every core holds a share of the state.  The
+    session setting is restored once the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_update_query(
     updates: DataFrame,
     sink: str,
@@ -93,6 +112,7 @@ def start_update_query(
     *,
     name: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run an aggregation in update mode into an idempotent per-batch sink."""
     writer = (
@@ -104,7 +124,7 @@ def start_update_query(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, updates.sparkSession, state_partitions)
 
 
 def start_append_query(
@@ -113,6 +133,7 @@ def start_append_query(
     checkpoint: str,
     *,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run an append-mode query into Spark's exactly-once Parquet file sink."""
     writer = (
@@ -123,4 +144,4 @@ def start_append_query(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, rows.sparkSession, state_partitions)
