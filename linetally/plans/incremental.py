@@ -4,7 +4,7 @@ The store is a folder of numbered versions.  Version ``v`` holds the count
 table (``client, cnt, last_day``) and the list of days applied so far, and
 becomes visible only when its commit marker is written, after both parts.
 Applying a day reads the latest committed version, merges that day's counts
-into it with one full outer join on the client, and writes the next version.
+into it with one aggregate over their union, and writes the next version.
 
 * Rerun: days already in the applied set are skipped, so applying the same
   input again changes nothing.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.access_log import client_key
-from linetally.session import fresh_path, hadoop_path, work_dir
+from linetally.session import fresh_path, hadoop_path
 from linetally.sources.tables import read_table
 
 COMMIT_MARKER = "_COMMITTED"
@@ -88,15 +88,20 @@ def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, set]:
 
 
 def merge_day(table: DataFrame, day_counts: DataFrame, day) -> DataFrame:
-    """Add one day's ``client, cnt`` to the table; new clients are inserted."""
-    batch = day_counts.select("client", F.col("cnt").alias("add"))
-    merged = table.join(batch, "client", "full_outer")
-    return merged.select(
-        "client",
-        (F.coalesce("cnt", F.lit(0)) + F.coalesce("add", F.lit(0))).alias("cnt"),
-        F.when(F.col("add").isNotNull(), F.lit(day).cast("date"))
-        .otherwise(F.col("last_day"))
-        .alias("last_day"),
+    """Add one day's ``client, cnt`` to the table; new clients are inserted.
+
+    A union and one aggregate (map-side combined) rather than a join: counts
+    add up, and ``last_day`` is the latest day seen, even if an older day is
+    applied after newer ones.
+    """
+    batch = day_counts.select(
+        "client", "cnt", F.lit(day).cast("date").alias("last_day")
+    )
+    return (
+        table.select("client", "cnt", "last_day")
+        .unionByName(batch)
+        .groupBy("client")
+        .agg(F.sum("cnt").alias("cnt"), F.max("last_day").alias("last_day"))
     )
 
 
@@ -132,17 +137,20 @@ def upsert_daily_counts(
     """Apply every not yet applied arrival day of ``lines`` in date order
     (at most ``max_days`` of them) and return the stored table.
 
-    The unapplied days are counted per client in one scan and checkpointed;
-    the list of days comes from that small table, and each day is then
-    merged and committed as its own version.
+    The unapplied days are counted per client in one scan and written as a
+    table partitioned by day under the work folder; the list of days comes
+    from that small table, and each day then reads only its own partition
+    and is merged and committed as its own version.
     """
     table, applied = read_store(spark, store)
-    work_dir(spark)
-    per_day = daily_client_counts(lines, applied).checkpoint(eager=True)
+    staged = fresh_path(spark, "pending-day-counts")
+    daily_client_counts(lines, applied).write.partitionBy("day").parquet(staged)
+    per_day = spark.read.parquet(staged)
     pending = sorted(r["day"] for r in per_day.select("day").distinct().collect())
     if max_days is not None:
         pending = pending[:max_days]
     for day in pending:
+        # Partition pruning: each day reads only its own folder.
         merged = merge_day(table, per_day.filter(F.col("day") == F.lit(day)), day)
         applied = applied | {day}
         table = commit_version(spark, store, merged, applied)
