@@ -82,7 +82,7 @@ def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, set]:
     if not committed:
         return spark.createDataFrame([], _TABLE_SCHEMA), set()
     path = _version_path(store, committed[-1])
-    table = spark.read.parquet(f"{path}/table")
+    table = spark.read.schema(_TABLE_SCHEMA).parquet(f"{path}/table")
     listed = _read_text(spark, f"{path}/{APPLIED_DAYS}").split()
     return table, {dt.date.fromisoformat(d) for d in listed}
 
@@ -116,7 +116,7 @@ def commit_version(
     days = "\n".join(d.isoformat() for d in sorted(applied)) + "\n"
     _write_text(spark, f"{path}/{APPLIED_DAYS}", days)
     _write_text(spark, f"{path}/{COMMIT_MARKER}", "")
-    return spark.read.parquet(f"{path}/table")
+    return spark.read.schema(_TABLE_SCHEMA).parquet(f"{path}/table")
 
 
 def daily_client_counts(lines: DataFrame, skip_days: set) -> DataFrame:
@@ -145,7 +145,7 @@ def upsert_daily_counts(
     table, applied = read_store(spark, store)
     staged = fresh_path(spark, "pending-day-counts")
     daily_client_counts(lines, applied).write.partitionBy("day").parquet(staged)
-    per_day = spark.read.parquet(staged)
+    per_day = spark.read.schema("client string, cnt bigint, day date").parquet(staged)
     pending = sorted(r["day"] for r in per_day.select("day").distinct().collect())
     if max_days is not None:
         pending = pending[:max_days]
