@@ -47,3 +47,11 @@ def test_resume_after_stop(spark, tmp_path):
     # A version left without its commit marker, as after a crash mid-write.
     (tmp_path / "store" / "v=00000099" / "table").mkdir(parents=True)
     assert table_of(upsert_daily_counts(spark, lines, store)) == EXPECTED
+
+
+def test_older_day_applied_later_keeps_latest_day(spark, tmp_path):
+    store = str(tmp_path / "store")
+    lines = log_rows(spark)
+    only_third = lines.filter(lines.log_file.startswith("logs/2026-03-03/"))
+    upsert_daily_counts(spark, only_third, store)
+    assert table_of(upsert_daily_counts(spark, lines, store)) == EXPECTED
