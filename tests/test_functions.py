@@ -227,3 +227,27 @@ def test_null_lines_go_to_quarantine(spark):
         assert 1 in rejected and not kept & rejected and kept | rejected == {1, 2, 3, 4}
     flags = df.select(well_formed_access_line(F.col("value"))).collect()
     assert [r[0] for r in flags] == [False, False, False, False]
+
+
+def test_words_match_a_plain_python_version(spark):
+    import random
+    import re
+
+    # Random made-up lines over an alphabet of delimiters, punctuation and
+    # letters whose lower-casing depends on context.
+    alphabet = list("aZ .,!?\t\n\r\f\x0b\xa0 ") + ["Σ", "ΑΣ", "İ", "É", "ﬁ", "...", "  "]
+    rng = random.Random(99)
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+
+    def words_of(text):
+        out = []
+        for token in re.findall(r"[^ \t\n\r\f]+", text):
+            low = token.lower()
+            out.append(low[:-1] if low[-1:] in (",", ".", "!") else low)
+        return out
+
+    df = spark.createDataFrame(list(enumerate(lines)), "i long, value string")
+    words = F.transform(token_array(F.col("value")), normalize_word).alias("w")
+    got = {r.i: r.w for r in df.select("i", words).collect()}
+    for i, text in enumerate(lines):
+        assert got[i] == words_of(text), (text, got[i])
