@@ -251,3 +251,35 @@ def test_words_match_a_plain_python_version(spark):
     got = {r.i: r.w for r in df.select("i", words).collect()}
     for i, text in enumerate(lines):
         assert got[i] == words_of(text), (text, got[i])
+
+
+def test_purchase_parsing_matches_a_plain_python_version(spark):
+    import random
+    import re
+
+    # Random made-up purchase lines built from field-like pieces.
+    pieces = ["1", "07", "-3", "+4", "9223372036854775808", "x", "", " ", "\t", "\t\t",
+              "10.50", ".5", "5.", "1e3", "-0.0", "1,5", "N/A", "inf", " 2.5 ", "2026-03-01"]
+    rng = random.Random(7)
+    lines = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(3000)]
+
+    def parse(text):
+        fields = re.sub(r"\t+\Z", "", text).split("\t")
+        if len(fields) < 2 or not re.fullmatch(r"[+-]?[0-9]+", fields[0]):
+            return None
+        ident = int(fields[0])
+        if not -(2**63) <= ident < 2**63:
+            return None
+        amount_text = fields[1].strip(" ")
+        if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", amount_text):
+            return None
+        amount = float(amount_text)
+        return ident, (0.0 if amount == 0 else amount), fields[1]
+
+    df = spark.createDataFrame(
+        [(i, "p", i, v) for i, v in enumerate(lines)],
+        "line_id long, file_name string, line_no long, value string",
+    )
+    got = {r.line_id: (r.id, r.amount, r.amount_text) for r in tsv.parse_purchase_lines(df).collect()}
+    for i, text in enumerate(lines):
+        assert got.get(i) == parse(text), (text, got.get(i))
