@@ -283,3 +283,65 @@ def test_purchase_parsing_matches_a_plain_python_version(spark):
     got = {r.line_id: (r.id, r.amount, r.amount_text) for r in tsv.parse_purchase_lines(df).collect()}
     for i, text in enumerate(lines):
         assert got.get(i) == parse(text), (text, got.get(i))
+
+
+def test_log_fields_match_a_plain_python_version(spark):
+    import random
+    import re
+
+    # Random made-up log lines assembled from valid and invalid parts.
+    rng = random.Random(5)
+    parts = {
+        "client": ["10.0.0.1", "", "-", "a\tb", "[::1]"],
+        "day": ["01", "31", "29", "1"],
+        "mon": ["Mar", "Feb", "mar", "Foo"],
+        "hms": ["07:31:27", "23:59:59", "24:00:00", "12:60:00", "00:00:60"],
+        "off": ["+0000", "+0800", "-0530", "+1900", "0800"],
+        "gap": [" ", "  ", ""],
+        "req": ['"GET /a HTTP/1.1"', '"GET /a b HTTP/1.1"', '"POST /x?y=1 HTTP/2.0"', '"GET"'],
+        "status": ["200", "404", "20", "2000"],
+        "bytes": ["123", "-", "", "12a"],
+        "tail": ["", " ", ' "-" "ua"', "x"],
+    }
+    lines = []
+    for _ in range(3000):
+        p = {k: rng.choice(v) for k, v in parts.items()}
+        lines.append(
+            f"{p['client']} - - [{p['day']}/{p['mon']}/2026:{p['hms']} {p['off']}]{p['gap']}"
+            f"{p['req']} {p['status']} {p['bytes']}{p['tail']}"
+        )
+    months = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+    stamp_re = re.compile(
+        r"\[([0-9]{2})/(" + "|".join(months) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) "
+        r"([+-])([0-9]{2})([0-9]{2})\]"
+    )
+    request_re = re.compile(r' "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-)(?= |\Z)')
+
+    def reference(text):
+        m = stamp_re.search(text)
+        if not m:
+            return None, None
+        d, mon, y, hh, mi, ss, sign, oh, om = m.groups()
+        try:
+            if int(ss) > 59 or int(oh) > 18 or int(om) > 59:
+                raise ValueError
+            local = dt.datetime(int(y), months.index(mon) + 1, int(d), int(hh), int(mi), int(ss))
+        except ValueError:
+            return None, None
+        offset = dt.timedelta(hours=int(oh), minutes=int(om)) * (1 if sign == "+" else -1)
+        r = request_re.match(text, m.end())
+        req = None
+        if r:
+            method, path, proto, status, size = r.groups()
+            req = (method, path, proto, int(status), 0 if size == "-" else int(size))
+        return local - offset, req
+
+    df = one_col(spark, lines).select(
+        "value", event_time(F.col("value")).alias("ts"), request_fields(F.col("value")).alias("r")
+    )
+    for row in df.collect():
+        ts, req = reference(row.value)
+        got_req = None if row.r is None else tuple(row.r)
+        assert row.ts == ts, row.value
+        if ts is not None:
+            assert got_req == req, row.value
