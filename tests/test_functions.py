@@ -345,3 +345,28 @@ def test_log_fields_match_a_plain_python_version(spark):
         assert row.ts == ts, row.value
         if ts is not None:
             assert got_req == req, row.value
+
+
+def test_well_formed_matches_a_plain_python_version(spark):
+    import random
+    import re
+
+    # Random made-up log lines: a valid skeleton with parts swapped for
+    # spaced, empty, quoted or truncated ones.
+    rng = random.Random(13)
+    options = [
+        ["10.0.0.1", "", "a b", "h\tx"], [" - ", "  - ", " -"], ["- ", "bob "],
+        ["[01/Mar/2026:07:31:27 +0800]", "[01/mar/2026:07:31:27 +0800]", "[1/Mar/2026:07:31:27 +0800]"],
+        [' "GET /a HTTP/1.1"', ' "GET /a  HTTP/1.1"', ' "GET /a"'],
+        [" 200 12", " 200 -", " 20 12", " 200 "],
+        [' "ref" "agent x"', ' "" ""', ' "r"e" "a"', ' "ref" "agent" extra', ""],
+    ]
+    lines = ["".join(rng.choice(o) for o in options) for _ in range(2000)]
+    pattern = re.compile(
+        r"[^ \t]+ [^ \t]+ [^ \t]+ \[[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/"
+        r"[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\] "
+        r'"[^ \t]+ [^ \t]+ [^ \t]+" [0-9]{3} ([0-9]+|-) "[^"]*" "[^"]*"'
+    )
+    df = one_col(spark, lines).select("value", well_formed_access_line(F.col("value")).alias("ok"))
+    for row in df.collect():
+        assert row.ok == bool(pattern.fullmatch(row.value)), row.value

@@ -229,3 +229,21 @@ def test_with_position_under_coalesced_range_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     want = sorted(rows, key=lambda r: (r[1], [-ord(c) for c in r[0]]))
     assert sorted((r.p, r.k, r.n) for r in got) == [(i + 1, k, n) for i, (k, n) in enumerate(want)]
+
+
+def test_customer_lookup_matches_brute_force(spark):
+    rng = random.Random(17)
+    # Made-up customer rows: repeated ids across files and lines.
+    rows = [
+        (rng.randint(1, 40), f"customers/node{rng.randint(0, 2):04d}/batch-{rng.randint(1, 12):02d}.tsv",
+         rng.randint(1, 50), rng.choice(["Ann", "ann", " Ann", "Bob", "", "Cy Premium"]))
+        for _ in range(2000)
+    ]
+    rows = list({(r[0], r[1], r[2]): r for r in rows}.values())
+    df = spark.createDataFrame(rows, "id long, file_name string, line_no long, name string").repartition(6)
+    want = {}
+    for ident, file_name, line_no, name in rows:
+        best = want.get(ident)
+        if best is None or (file_name.encode(), line_no) > (best[0].encode(), best[1]):
+            want[ident] = (file_name, line_no, name)
+    assert dict(customer_lookup(df).collect()) == {k: v[2] for k, v in want.items()}
