@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.keyed import distinct_per_key
+from linetally.session import work_dir
 
 # Largest lookup, in bytes of key and text payload, that is broadcast.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -45,11 +46,19 @@ def measured_size(df: DataFrame) -> int:
 
 
 def size_checked_broadcast(lookup: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``lookup`` marked for broadcast if it measures at most ``limit`` bytes,
-    otherwise unchanged (the planner then shuffles both sides)."""
-    if measured_size(lookup) <= limit:
-        return F.broadcast(lookup)
-    return lookup
+    """``lookup``, stored once under the work folder, and marked for
+    broadcast if it measures at most ``limit`` bytes (otherwise the planner
+    shuffles both sides of the join).
+
+    Storing it first means the measurement and the join read the same rows
+    without computing the lookup twice, and a streaming query that joins
+    every micro-batch with it does not recompute it per batch.
+    """
+    work_dir(lookup.sparkSession)
+    stored = lookup.checkpoint(eager=True)
+    if measured_size(stored) <= limit:
+        return F.broadcast(stored)
+    return stored
 
 
 def lookup_join(
