@@ -20,11 +20,14 @@ def test_scans_read_only_needed_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     assert read_schemas(executed(logs.ip_count(spark, folder))) == ["struct<value:string>"]
     assert read_schemas(executed(text.word_count(spark, folder))) == ["struct<value:string>"]
-    joined = read_schemas(executed(sales.join_broadcast_lookup(spark, folder)))
-    assert sorted(joined) == sorted(
-        ["struct<line_id:bigint,value:string>",
-         "struct<file_name:string,line_no:bigint,value:string>"]
-    )
+    # The lookup is stored before the join, so the join plan scans only the
+    # purchases; the lookup's own plan scans only what it needs.
+    joined = executed(sales.join_broadcast_lookup(spark, folder))
+    assert read_schemas(joined) == ["struct<line_id:bigint,value:string>"]
+    assert "BroadcastHashJoin" in joined
+    assert read_schemas(executed(sales.lookup(spark, folder))) == [
+        "struct<file_name:string,line_no:bigint,value:string>"
+    ]
 
 
 def test_counts_aggregate_before_the_shuffle(spark, data_root):
