@@ -22,7 +22,8 @@ def parse_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write unreadable count lines to a quarantine table and return it."""
+    """``line_id, file_name, line_no, value`` of every count line that is not
+    ``ip TAB count``, stored as a quarantine table and returned as stored."""
     rejected = tsv.reject_count_lines(count_lines(spark, tables_dir))
     path = fresh_path(spark, "quarantine-counts")
     write_table(rejected, path)

@@ -184,7 +184,9 @@ def dedupe_access_log(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the deduplicated log as a table and return it as stored."""
+    """``line_id, log_file, arrived_at, value, copies``: the deduplicated log
+    (earliest copy of each distinct line), stored as a table and returned as
+    stored."""
     deduped = dedupe_access_log(access_lines(spark, tables_dir))
     path = fresh_path(spark, "deduped-access-log")
     write_table(deduped, path)
@@ -200,7 +202,8 @@ def rejected_access_lines(lines: DataFrame) -> DataFrame:
 
 
 def reject_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write malformed log lines to a quarantine table and return it."""
+    """``line_id, log_file, value`` of every line that is not a well-formed
+    combined-log line, stored as a quarantine table and returned as stored."""
     rejected = rejected_access_lines(access_lines(spark, tables_dir))
     path = fresh_path(spark, "quarantine-access")
     write_table(rejected, path)

@@ -49,7 +49,8 @@ def parse_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write unreadable customer lines to a quarantine table and return it."""
+    """``line_id, file_name, line_no, value`` of every customer line that is
+    not ``id TAB name``, stored as a quarantine table and returned as stored."""
     rejected = tsv.reject_customer_lines(read_table(spark, tables_dir, "customer_lines"))
     path = fresh_path(spark, "quarantine-customers")
     write_table(rejected, path)
@@ -57,7 +58,8 @@ def reject_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write unreadable purchase lines to a quarantine table and return it."""
+    """``line_id, file_name, line_no, value`` of every purchase line that is
+    not ``id TAB amount``, stored as a quarantine table and returned as stored."""
     rejected = tsv.reject_purchase_lines(read_table(spark, tables_dir, "purchase_lines"))
     path = fresh_path(spark, "quarantine-purchases")
     write_table(rejected, path)
@@ -65,8 +67,8 @@ def reject_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_lookup_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the lookup, store it as a table (replacing an earlier one at the
-    same path) and return the stored table."""
+    """``id, name``: the customer lookup (latest valid line per id), stored as
+    a table that replaces an earlier one at the same path, returned as stored."""
     table = lookup(spark, tables_dir)
     path = fresh_path(spark, "customer-lookup")
     write_table(table, path, overwrite=True)
