@@ -13,8 +13,8 @@ Work stays linear in a group of copies:
 * in each band bucket all nodes are compared with one pivot only, the node
   that shares the most buckets with others (the common original of edited
   copies, if there is one);
-* only nodes that stay apart from their bucket's pivot are then compared with
-  the bucket's other members.
+* only buckets whose nodes then still belong to several components are compared
+  in full, in blocks, and report one link for two components.
 """
 
 from __future__ import annotations
@@ -41,7 +41,9 @@ ROWS_PER_BAND = 6
 # signature bits.
 MISS_RATE = 1e-6
 # Members of one group that a single task compares with the group's pivot.
-GROUP_SLICE = 2000
+GROUP_SLICE = 500
+# Members of a bucket that are compared with each other or another slice at once.
+BLOCK_MEMBERS = 256
 
 _SLOT_SEED = np.uint64(0x5851F42D4C957F2D)
 
@@ -300,30 +302,86 @@ def _linked(nodes: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     )
     links = stored(_verified(stored(near_pivot), nodes, texts, like))
     labels = components(links)
-    placed = members.join(labels, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    apart = (
+        members.join(pivots.select("bucket", "pivot"), "bucket").where("node <> pivot")
+        .join(labels, "node", "left")
+        .select("bucket", "node", F.coalesce("component", "node").alias("component"))
     )
-    centres = pivots.join(placed.select("bucket", F.col("node").alias("pivot"),
-                                        F.col("component").alias("centre")), ["bucket", "pivot"])
-    placed = placed.join(centres.select("bucket", "pivot", "centre"), "bucket")
-    apart = placed.where("component <> centre").select(
-        "bucket", F.col("node").alias("pivot"), F.col("size").alias("pivot_size"),
-        F.col("bits").alias("pivot_bits"), F.col("component").alias("other"),
+    more = stored(_compared(apart, nodes, texts, like))
+    return components(links.union(more)) if not more.isEmpty() else labels
+
+
+def _compared(members: DataFrame, nodes: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
+    """Links between the components ``a, b`` that meet in a bucket.
+
+    ``members`` has ``bucket, node, component``.  A bucket of one component has
+    nothing left to find.  The others are compared inside tasks, a slice of the
+    bucket with another at a time, and no pair leaves its task but one link for
+    two components."""
+    open_ = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("slices"),
+    ).where("low <> high")
+    slice_, other = F.pmod(F.xxhash64("node"), "slices").cast("int"), F.sequence(F.lit(0), F.col("slices") - 1)
+    wanted = (
+        members.join(open_.select("bucket", "slices"), "bucket")
+        .select("bucket", "node", "component", slice_.alias("slice"), F.explode(other).alias("other"))
+        .select("bucket", F.least("slice", "other").alias("left"), F.greatest("slice", "other").alias("right"),
+                "node", "component")
+        .join(nodes.select("node", F.col("doc_id").alias("at")), "node")
     )
-    rest = (
-        placed.where("node <> pivot").drop("pivot")
-        .join(apart, "bucket")
-        .where("component <> other and (component = centre or node < pivot)")
-        .where(_of_like_size("size", "pivot_size", like.percent))
-        .where(_alike_in_bits("bits", "pivot_bits", like.differing_bits))
-        .select("node", "pivot")
-        .distinct()
+    rows = texts.join(joinable(wanted), F.col("doc_id") == F.col("at")).select(
+        "bucket", "left", "right", "node", "component", "text"
     )
-    rest = stored(rest)
-    if rest.isEmpty():
-        return labels
-    more = stored(_verified(rest, nodes, texts, like))
-    return components(links.union(more)) if not more.isEmpty() else labels
+    return rows.repartition("bucket", "left", "right").sortWithinPartitions("bucket", "left", "right").mapInArrow(
+        partial(_crossed, like=like), "a long, b long"
+    ).distinct()
+
+
+def _crossed(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.RecordBatch]:
+    """Links between components, for every run of rows of one block."""
+    block, sets, owners = None, [], []
+    for batch in batches:
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("bucket", "left", "right")), strict=True))
+        components_ = batch.column("component").to_pylist()
+        for words in blocks_of_words(batch.column("text"), fold_case=True):
+            grams = run_hashes(words.hashes, like.shingle)
+            for text in range(len(words.bounds) - 1):
+                row = words.first + text
+                if keys[row] != block:
+                    yield _linked_components(sets, owners, like)
+                    block, sets, owners = keys[row], [], []
+                sets.append(shingle_set(words, grams, text, like.shingle))
+                owners.append(components_[row])
+    yield _linked_components(sets, owners, like)
+
+
+def _linked_components(sets: list[np.ndarray], owners: list[int], like: Likeness) -> pa.RecordBatch:
+    """One link for any two of the ``owners`` that have sets alike.
+
+    The sizes of all intersections are a matrix product of the incidence of
+    shingles that occur more than once, taken some thousands at a time."""
+    owner = np.array(owners, dtype=np.int64)
+    found = np.empty((0, 2), dtype=np.int64)
+    if len(np.unique(owner)) > 1:
+        sizes = np.array([len(s) for s in sets])
+        _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        place = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[column]
+        row = np.repeat(np.arange(len(sets)), sizes)
+        common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+        order = np.argsort(place, kind="stable")
+        place, row = place[order], row[order]
+        for low in range(0, int(place[-1]) + 1, 4096):
+            start, stop = np.searchsorted(place, [low, low + 4096])
+            held = np.zeros((len(sets), 4096), dtype=np.float32)
+            held[row[start:stop], place[start:stop] - low] = 1
+            common += held @ held.T
+        common = common.astype(np.int64)
+        union = sizes[:, None] + sizes[None, :] - common
+        alike = (100 * common >= like.percent * union) & (owner[:, None] < owner[None, :])
+        left, right = np.nonzero(alike)
+        found = np.unique(np.stack([owner[left], owner[right]], axis=1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
