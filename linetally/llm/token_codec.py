@@ -30,7 +30,9 @@ from linetally.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words and fragments whose ids a worker remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+# Texts whose ids are held before they are handed on.
+HELD_TEXTS = 1000
 
 
 class TokenCodec:
@@ -120,7 +122,7 @@ def texts_of(column: pa.Array) -> Iterator[bytes]:
 
 def _encoded(batches: Iterator[pa.RecordBatch], definition, text: str, names: list[str]) -> Iterator[pa.RecordBatch]:
     codec = codec_of(definition.value)
-    for batch in batches:
+    for batch in (b.slice(k, HELD_TEXTS) for b in batches for k in range(0, b.num_rows, HELD_TEXTS)):
         ids = [codec.encode(t) for t in texts_of(batch.column(text))]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         flat = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
