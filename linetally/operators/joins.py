@@ -85,8 +85,12 @@ def join_distinct_sales(
 
 def join_sorted_sales(purchases: DataFrame, lookup: DataFrame) -> DataFrame:
     """``line_id, id, name, amount, amount_text``: every purchase of a known
-    customer, joined by sort-merge so that neither side must fit in memory."""
-    return purchases.join(lookup.hint("merge"), "id", "inner").select(
+    customer, joined by sort-merge so that neither side must fit in memory.
+
+    The lookup is stored first: adaptive execution splits a hot customer's
+    partition only if no aggregate stands between the join and its shuffle."""
+    work_dir(lookup.sparkSession)
+    return purchases.join(lookup.checkpoint(eager=True).hint("merge"), "id", "inner").select(
         "line_id", "id", "name", "amount", "amount_text"
     )
 

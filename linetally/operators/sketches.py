@@ -1,51 +1,17 @@
 """Approximate aggregates with bounded memory: heavy hitters and quantiles.
 
-Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., 2012):
-each task keeps at most ``capacity`` counters over its rows; whenever the
-summary grows past that, the (capacity+1)-th largest count is subtracted
-from every counter and non-positive counters are dropped.  A key's summary
-count then undercounts its true count by at most ``n / (capacity + 1)`` for a
-task of ``n`` rows, and summing the task summaries keeps the bound for the
-whole input.  Only the summaries - at most ``capacity`` rows per task - are
-shuffled, whatever the number of distinct keys or the skew of the hot one.
+Both use Spark's own sketches: each task keeps a summary of fixed size, and only
+the summaries are shuffled, whatever the number of distinct keys or the skew of
+the hot one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.session import work_dir
-
-_SUMMARY_SCHEMA = "key string, cnt long, is_total boolean"
-
-
-def _summarize(capacity: int):
-    # Self-contained so that Python workers need only pandas to run it.
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch["key"]
-            total += len(keys)
-            counts = keys.value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame(
-            {"key": summary.index.astype(object), "cnt": summary.values.astype("int64")}
-        )
-        out["is_total"] = False
-        yield out
-        yield pd.DataFrame({"key": [None], "cnt": [total], "is_total": [True]})
-
-    return summarize
-
 
 def heavy_hitters(
     df: DataFrame,
@@ -57,29 +23,17 @@ def heavy_hitters(
     """``<key>, cnt``: keys whose estimated count is at least
     ``report_share`` of all rows, with the estimate as a double.
 
-    The estimate never exceeds the true count and is below it by at most
-    ``N / (capacity + 1)``.  Choose ``report_share`` between the smallest
-    share that must not be reported and the smallest that must, minus that
-    error.  The per-task summaries are checkpointed so that the row total and
-    the merged counts come from one pass over the data.
+    A summary tracks ``capacity`` keys.  Choose ``report_share`` between the
+    smallest share that must not be reported and the smallest that must.  Null
+    keys count as rows but are never reported.
     """
-    spark = df.sparkSession
-    work_dir(spark)
-    summaries = (
-        df.select(F.col(key).cast("string").alias("key"))
-        .mapInPandas(_summarize(capacity), _SUMMARY_SCHEMA)
-        .checkpoint(eager=True)
-    )
-    total_row = summaries.filter("is_total").agg(F.sum("cnt").alias("n")).first()
-    n = int(total_row["n"] or 0)
-    merged = (
-        summaries.filter(~F.col("is_total"))
-        .groupBy("key")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
-    return merged.filter(F.col("cnt") >= F.lit(report_share * n)).select(
-        F.col("key").alias(name or key), F.col("cnt").cast("double").alias("cnt")
+    most = min(math.ceil(1 / report_share), capacity)
+    found = df.agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(capacity)).alias("top"), F.count(F.lit(1)).alias("n")
     )
+    return found.select("n", F.explode("top").alias("t")).where(
+        F.col("t.count") >= report_share * F.col("n")
+    ).select(F.col("t.item").alias(name or key), F.col("t.count").cast("double").alias("cnt"))
 
 
 def approx_quantiles(

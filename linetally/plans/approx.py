@@ -20,21 +20,21 @@ from linetally.sources.tables import read_table
 def approx_top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``client, cnt``: clients making at least 1 % of requests.
 
-    2,000 counters bound the undercount by 0.05 % of the lines; reporting at
+    With 8,000 tracked clients estimates err by far less than 0.1 % of the lines; reporting at
     0.75 % keeps every client at or above 1 % and none below 0.5 %."""
     lines = read_table(spark, tables_dir, "access_lines")
     keyed = lines.select(client_key(F.col("value")).alias("client"))
-    return heavy_hitters(keyed, "client", report_share=0.0075, capacity=2000)
+    return heavy_hitters(keyed, "client", report_share=0.0075, capacity=8000)
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt``: words making at least 0.5 % of all words.
 
-    4,000 counters bound the undercount by 0.025 % of the words; reporting at
+    With 16,000 tracked words estimates err by far less than 0.05 % of the words; reporting at
     0.375 % keeps every word at or above 0.5 % and none below 0.25 %."""
     lines = read_table(spark, tables_dir, "text_lines")
     return heavy_hitters(
-        words(lines, []), "word", report_share=0.00375, capacity=4000
+        words(lines, []), "word", report_share=0.00375, capacity=16000
     )
 
 

@@ -17,7 +17,9 @@ def count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``line_id, ip, cnt`` for each valid count line."""
+    """``line_id, ip, cnt`` for each valid count line.  Invalid lines are
+    stored in a quarantine table."""
+    reject_count_lines(spark, tables_dir)
     return tsv.parse_count_lines(count_lines(spark, tables_dir))
 
 

@@ -28,12 +28,12 @@ from linetally.sources.tables import read_table
 
 COMMIT_MARKER = "_COMMITTED"
 APPLIED_DAYS = "applied_days.txt"
-_DAY_IN_PATH = r"^logs/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+_DAY_IN_PATH = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 _TABLE_SCHEMA = "client string, cnt bigint, last_day date"
 
 
 def arrival_day(log_file):
-    """Arrival day written in a log file path ``logs/<yyyy-mm-dd>/...``."""
+    """Arrival day of a log file: the first folder named ``yyyy-mm-dd`` on its path."""
     return F.regexp_extract(log_file, _DAY_IN_PATH, 1).try_cast("date")
 
 
@@ -132,10 +132,11 @@ def daily_client_counts(lines: DataFrame, skip_days: set) -> DataFrame:
 
 
 def upsert_daily_counts(
-    spark: SparkSession, lines: DataFrame, store: str, max_days: int | None = None
+    spark: SparkSession, lines: DataFrame, store: str
 ) -> DataFrame:
-    """Apply every not yet applied arrival day of ``lines`` in date order
-    (at most ``max_days`` of them) and return the stored table.
+    """Apply every not yet applied arrival day of ``lines`` in date order and
+    return the stored table.  Lines of files without a day on their path
+    belong to no day; each run writes them to ``<store>-undated``.
 
     The unapplied days are counted per client in one scan and written as a
     table partitioned by day under the work folder; the list of days comes
@@ -146,9 +147,9 @@ def upsert_daily_counts(
     staged = fresh_path(spark, "pending-day-counts")
     daily_client_counts(lines, applied).write.partitionBy("day").parquet(staged)
     per_day = spark.read.schema("client string, cnt bigint, day date").parquet(staged)
+    undated = lines.filter(arrival_day(F.col("log_file")).isNull()).select("log_file", "value")
+    undated.write.mode("append").parquet(f"{store.rstrip('/')}-undated")
     pending = sorted(r["day"] for r in per_day.select("day").distinct().collect())
-    if max_days is not None:
-        pending = pending[:max_days]
     for day in pending:
         # Partition pruning: each day reads only its own folder.
         merged = merge_day(table, per_day.filter(F.col("day") == F.lit(day)), day)

@@ -9,7 +9,8 @@ sort key, a unique line id is added as the last key so that even a hot key's
 lines are spread over several ranges.
 
 Lines that cannot be parsed are written to a quarantine folder with their
-file and line number instead of failing the job.  Jobs that replace an
+file and line number instead of failing the job: the folder that is named, or
+``<output>-rejected``.  Jobs that replace an
 earlier result refuse an output path that overlaps any input.
 """
 
@@ -45,11 +46,9 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _quarantine(rejects: DataFrame, path: str | None) -> None:
-    if path is not None:
-        write_table(
-            rejects.select("file_name", "line_no", "value"), path, overwrite=False
-        )
+def quarantine_of(output_path: str, quarantine_path: str | None) -> str:
+    """Where a job's invalid lines go: next to its output, if not told."""
+    return quarantine_path or output_path.rstrip("/") + "-rejected"
 
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -77,7 +76,10 @@ def ip_count_desc_job(
     ordered by count descending then ip; no re-aggregation.  Invalid lines go
     to ``quarantine_path`` with their file and line number."""
     records = tsv.count_records(_file_lines(spark, input_path))
-    _quarantine(records.filter(~F.col("valid")), quarantine_path)
+    quarantine = quarantine_of(output_path, quarantine_path)
+    guard_output(spark, quarantine, [input_path, output_path])
+    rejects = records.filter(~F.col("valid")).select("file_name", "line_no", "value")
+    write_table(rejects, quarantine, overwrite=False)
     valid = records.filter("valid")
     ordered = valid.orderBy(F.col("cnt").desc(), F.col("ip").asc(), F.col("line_id").asc())
     write_tsv(ordered.select("ip", "cnt"), output_path)
@@ -105,16 +107,16 @@ def _sales_inputs(
     guard_output(spark, output_path, [customers_path, purchases_path])
     customers = tsv.customer_records(_file_lines(spark, customers_path))
     purchases = tsv.purchase_records(_file_lines(spark, purchases_path))
-    if quarantine_path is not None:
-        guard_output(spark, quarantine_path, [customers_path, purchases_path])
-        rejects = customers.filter(~F.col("valid")).select(
-            F.lit("customer").alias("source"), "file_name", "line_no", "value"
-        ).unionByName(
-            purchases.filter(~F.col("valid")).select(
-                F.lit("purchase").alias("source"), "file_name", "line_no", "value"
-            )
+    quarantine = quarantine_of(output_path, quarantine_path)
+    guard_output(spark, quarantine, [customers_path, purchases_path, output_path])
+    rejects = customers.filter(~F.col("valid")).select(
+        F.lit("customer").alias("source"), "file_name", "line_no", "value"
+    ).unionByName(
+        purchases.filter(~F.col("valid")).select(
+            F.lit("purchase").alias("source"), "file_name", "line_no", "value"
         )
-        write_table(rejects, quarantine_path, overwrite=True)
+    )
+    write_table(rejects, quarantine, overwrite=True)
     lookup = customer_lookup(customers.filter("valid"))
     return purchases.filter("valid"), lookup
 

@@ -15,7 +15,7 @@ from linetally.operators import joins
 from linetally.operators.joins import lookup_join, size_checked_broadcast
 from linetally.operators.keyed import customer_lookup, distinct_per_key, union_tagged
 from linetally.operators.ordering import secondary_sort, with_position
-from linetally.session import fresh_path
+from linetally.session import fresh_path, work_dir
 from linetally.sources import tsv
 from linetally.sources.sinks import write_table
 from linetally.sources.tables import read_table
@@ -38,13 +38,17 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, file_name, line_no, id, name`` for every valid customer
-    line, repeats kept; the name keeps quotes, spaces and case."""
+    line, repeats kept; the name keeps quotes, spaces and case.  Invalid lines
+    are stored in a quarantine table."""
+    reject_customer_lines(spark, tables_dir)
     return customer_rows(spark, tables_dir)
 
 
 def parse_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, id, amount, amount_text`` for every valid purchase line;
-    ``amount_text`` is the amount field exactly as written."""
+    ``amount_text`` is the amount field exactly as written.  Invalid lines are
+    stored in a quarantine table."""
+    reject_purchase_lines(spark, tables_dir)
     return purchase_rows(spark, tables_dir)
 
 
@@ -68,9 +72,10 @@ def reject_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lookup_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, name``: the customer lookup (latest valid line per id), stored as
-    a table that replaces an earlier one at the same path, returned as stored."""
+    the work folder's ``customer-lookup`` table in place of the one before, and
+    returned as stored."""
     table = lookup(spark, tables_dir)
-    path = fresh_path(spark, "customer-lookup")
+    path = f"{work_dir(spark)}/customer-lookup"
     write_table(table, path, overwrite=True)
     return spark.read.parquet(path)
 

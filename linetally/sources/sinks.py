@@ -50,8 +50,19 @@ def guard_output(
 
 
 def input_paths(df: DataFrame) -> list[str]:
-    """Files a DataFrame reads, for use with :func:`guard_output`."""
-    return list(df.inputFiles())
+    """Folders and files that a DataFrame was told to read, for use with
+    :func:`guard_output`.  They come from the plan, so no file is listed."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            roots = relation.location().rootPaths()
+            found += [str(roots.apply(k).toString()) for k in range(roots.size())]
+    return found
 
 
 def write_tsv(
@@ -65,7 +76,7 @@ def write_tsv(
 
     Without ``overwrite`` the write fails if ``path`` exists.  With it, the
     earlier output is replaced, after checking that ``path`` overlaps none of
-    ``inputs`` nor the files ``df`` itself reads.
+    ``inputs`` nor what ``df`` itself reads.
     """
     spark = df.sparkSession
     if overwrite:

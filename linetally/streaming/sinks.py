@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.session import hadoop_path
+
 
 def batch_folder(sink: str, batch_id: int) -> str:
     return f"{sink.rstrip('/')}/batch={batch_id:012d}"
@@ -28,12 +30,12 @@ def per_batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_appended(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """All rows published to an append sink, without the batch column."""
-    try:
-        rows = spark.read.schema(f"{schema}, batch long").parquet(sink)
-    except Exception:
+    """All rows published to an append sink, without the batch column; none if
+    nothing was published yet."""
+    files, folder = hadoop_path(spark, sink)
+    if not files.exists(folder):
         return spark.createDataFrame([], schema)
-    return rows.drop("batch")
+    return spark.read.schema(f"{schema}, batch long").parquet(sink).drop("batch")
 
 
 def read_latest(

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+
+from linetally.plans import incremental
 from linetally.plans.incremental import read_store, upsert_daily_counts
 
 
@@ -39,11 +42,29 @@ def test_upsert_all_days_and_rerun_is_noop(spark, tmp_path):
     assert applied == {dt.date(2026, 3, d) for d in (1, 2, 3)}
 
 
-def test_resume_after_stop(spark, tmp_path):
+def test_days_are_found_anywhere_on_the_path(spark, tmp_path):
+    rows = [(f"{prefix}2026-03-01/n.log", "a x") for prefix in ("", "logs/", "bucket/logs/")] + [("n.log", "b y")]
+    store = str(tmp_path / "store")
+    table = upsert_daily_counts(spark, spark.createDataFrame(rows, "log_file string, value string"), store)
+    assert table_of(table) == [("a", 3, dt.date(2026, 3, 1))]
+    assert [r.value for r in spark.read.parquet(f"{store}-undated").collect()] == ["b y"]
+
+
+def test_resume_after_stop(spark, tmp_path, monkeypatch):
     store = str(tmp_path / "store")
     lines = log_rows(spark)
-    first = upsert_daily_counts(spark, lines, store, max_days=1)
-    assert table_of(first) == [("a", 1, dt.date(2026, 3, 1)), ("b", 1, dt.date(2026, 3, 1))]
+    commit = incremental.commit_version
+
+    def stop_after_one_day(*args):
+        if read_store(spark, store)[1]:
+            raise InterruptedError
+        return commit(*args)
+
+    monkeypatch.setattr(incremental, "commit_version", stop_after_one_day)
+    with pytest.raises(InterruptedError):
+        upsert_daily_counts(spark, lines, store)
+    monkeypatch.setattr(incremental, "commit_version", commit)
+    assert table_of(read_store(spark, store)[0]) == [("a", 1, dt.date(2026, 3, 1)), ("b", 1, dt.date(2026, 3, 1))]
     # A version left without its commit marker, as after a crash mid-write.
     (tmp_path / "store" / "v=00000099" / "table").mkdir(parents=True)
     assert table_of(upsert_daily_counts(spark, lines, store)) == EXPECTED

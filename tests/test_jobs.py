@@ -19,20 +19,20 @@ def test_ip_count_desc_job_orders_by_count(spark, tmp_path):
     # Sample per-IP counts; the expected order puts the largest count first.
     write(
         tmp_path / "counts" / "part-r-00000",
-        "95.26.244.193\t1\n95.91.241.66\t3\n96.254.171.2\t14\n98.245.146.5\t4\n"
-        "99.225.156.100\t3\n99.238.64.184\t3\nbad line\n7.7.7.7\t00002\n",
+        "10.0.7.1\t1\n10.0.7.2\t3\n10.0.7.30\t21\n10.0.8.4\t9\n"
+        "10.0.9.5\t3\n10.0.9.66\t3\nbad line\n7.7.7.7\t00002\n",
     )
     out = str(tmp_path / "out")
     rejects = str(tmp_path / "rejects")
     jobs.ip_count_desc_job(spark, str(tmp_path / "counts"), out, rejects)
     assert lines_of(spark, out) == [
-        "96.254.171.2\t14",
-        "98.245.146.5\t4",
-        "95.91.241.66\t3",
-        "99.225.156.100\t3",
-        "99.238.64.184\t3",
+        "10.0.7.30\t21",
+        "10.0.8.4\t9",
+        "10.0.7.2\t3",
+        "10.0.9.5\t3",
+        "10.0.9.66\t3",
         "7.7.7.7\t2",
-        "95.26.244.193\t1",
+        "10.0.7.1\t1",
     ]
     bad = spark.read.parquet(rejects).collect()
     assert [(r.line_no, r.value) for r in bad] == [(7, "bad line")]
@@ -41,21 +41,21 @@ def test_ip_count_desc_job_orders_by_count(spark, tmp_path):
 def test_ip_count_jobs(spark, tmp_path):
     # Made-up log lines, including a leading space and a tab in the first field.
     log = (
-        '175.44.30.93 - - [29/Sep/2013:00:10:16 +0800] "GET /structure/heap/ HTTP/1.1" 200 22539\n'
+        '192.0.2.17 - - [03/Mar/2026:08:15:00 +0000] "GET /a?b=c HTTP/1.1" 404 12\n'
         "9.1.1.1 x\n10.1.1.1 y\n10.1.1.1 z\n\n  lead\na\tb c\n"
     )
     write(tmp_path / "logs" / "day1" / "node1.log", log)
     out = str(tmp_path / "by-client")
     jobs.ip_count_job(spark, str(tmp_path / "logs"), out)
     assert lines_of(spark, out) == [
-        "\t2", "10.1.1.1\t2", "175.44.30.93\t1", "9.1.1.1\t1", "a\tb\t1",
+        "\t2", "10.1.1.1\t2", "192.0.2.17\t1", "9.1.1.1\t1", "a\tb\t1",
     ]
     with pytest.raises(Exception):
         jobs.ip_count_job(spark, str(tmp_path / "logs"), out)
     mid, ranked = str(tmp_path / "mid"), str(tmp_path / "ranked")
     jobs.ip_count_ranked_job(spark, str(tmp_path / "logs"), mid, ranked)
     assert lines_of(spark, ranked) == [
-        "\t2", "10.1.1.1\t2", "175.44.30.93\t1", "9.1.1.1\t1", "a\tb\t1",
+        "\t2", "10.1.1.1\t2", "192.0.2.17\t1", "9.1.1.1\t1", "a\tb\t1",
     ]
 
 
@@ -67,11 +67,11 @@ def test_word_count_job(spark, tmp_path):
     assert lines_of(spark, out) == ["\t1", "hello\t3", "wait..\t1", "why?\t1"]
 
 
-# Made-up users and sales in the TAB-separated layouts.
-USERS = "1\tAllenStandard\n2\tSmithPremium\n3\tStevensStandard\n4\tHafezPreimum\n"
+# Made-up customers and purchases in the TAB-separated layouts.
+USERS = "20\tRowan\n7\tMira Lind\n31\tOtto\n"
 SALES = (
-    "1\t35.9\t2010-01-25\n2\t23.2\t2013-04-11\n4\t50.0\t2012-11-02\n"
-    "3\t68.99\t2012-04-10\n1\t36.89\t2011-02-01\n2\t78.99\t2012-06-21\n"
+    "7\t12.5\t2026-03-01\n31\t4.75\t2026-03-01\n20\t8.0\t2026-03-02\n"
+    "7\t3.25\t2026-03-03\n20\t100.5\t2026-03-04\n"
 )
 
 
@@ -84,10 +84,7 @@ def sales_folders(tmp_path):
 
 def test_sales_jobs_sample(spark, tmp_path, sales_folders):
     users, sales = sales_folders
-    by_id = [
-        "AllenStandard\t35.9", "AllenStandard\t36.89", "SmithPremium\t23.2",
-        "SmithPremium\t78.99", "StevensStandard\t68.99", "HafezPreimum\t50.0",
-    ]
+    by_id = ["Mira Lind\t3.25", "Mira Lind\t12.5", "Rowan\t8.0", "Rowan\t100.5", "Otto\t4.75"]
     out = str(tmp_path / "j1")
     jobs.sales_distinct_join_job(spark, users, sales, out)
     assert lines_of(spark, out) == by_id
@@ -97,8 +94,7 @@ def test_sales_jobs_sample(spark, tmp_path, sales_folders):
     out = str(tmp_path / "j3")
     jobs.sales_lookup_join_job(spark, sales, users, out)
     assert lines_of(spark, out) == [
-        "AllenStandard\t35.9", "AllenStandard\t36.89", "HafezPreimum\t50.0",
-        "SmithPremium\t23.2", "SmithPremium\t78.99", "StevensStandard\t68.99",
+        "Mira Lind\t3.25", "Mira Lind\t12.5", "Otto\t4.75", "Rowan\t8.0", "Rowan\t100.5",
     ]
 
 
@@ -146,7 +142,7 @@ def test_sales_job_rerun_replaces_output(spark, tmp_path, sales_folders):
     spark.createDataFrame([("stale",)], "value string").write.text(out)
     jobs.sales_sorted_join_job(spark, users, sales, out)
     jobs.sales_sorted_join_job(spark, users, sales, out)
-    assert len(lines_of(spark, out)) == 6
+    assert len(lines_of(spark, out)) == 5
 
 
 def test_command_line_runs_a_job(spark, tmp_path):
@@ -156,3 +152,14 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "cli-out")
     run(build_parser().parse_args(["word-count", str(tmp_path / "t"), out]), spark)
     assert lines_of(spark, out) == ["a\t2", "b\t1"]
+
+
+def test_invalid_lines_go_next_to_the_output_by_default(spark, tmp_path, sales_folders):
+    users, sales = sales_folders
+    write(tmp_path / "sales" / "more.tsv", "not a purchase\n")
+    out = str(tmp_path / "out")
+    jobs.sales_sorted_join_job(spark, users, sales, out)
+    assert [r.value for r in spark.read.parquet(out + "-rejected").collect()] == ["not a purchase"]
+    with pytest.raises(OutputPathError):
+        jobs.sales_sorted_join_job(spark, users, sales, out, out + "/rejected")
+    assert len(lines_of(spark, out)) == 5

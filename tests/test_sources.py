@@ -148,3 +148,13 @@ def test_numbered_lines_across_many_splits(spark, tmp_path):
     assert got == sorted(want)
     by_pos = [r.value for r in sorted(rows, key=lambda r: r.pos)]
     assert by_pos == [w[2] for w in want]
+
+
+@pytest.mark.parametrize("name", ["my data", "100%25", "été"])
+def test_table_is_not_written_over_or_into_its_input(spark, tmp_path, name):
+    path = str(tmp_path / name)
+    spark.range(100).selectExpr("id", "id % 2 part").write.partitionBy("part").parquet(path)
+    for bad in (path, path + "/out", str(tmp_path)):
+        with pytest.raises(OutputPathError):
+            write_table(spark.read.parquet(path), bad)
+    assert spark.read.parquet(path).count() == 100
