@@ -30,7 +30,7 @@ from linetally.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words and fragments whose ids a worker remembers, about 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 # Texts whose ids are held before they are handed on.
 HELD_TEXTS = 1000
 

@@ -5,7 +5,7 @@ A word is a run of bytes other than the six ASCII white-space characters
 UTF-8 bytes are hashed in place with NumPy, so no Python object is made per
 word.  All arithmetic is modulo 2**64, where an odd base has an inverse; a
 polynomial prefix sum then gives the hash of any run in constant time
-(Rabin-Karp).  Texts are handled in blocks of about a megabyte, which bounds
+(Rabin-Karp).  Texts are handled in blocks of a quarter megabyte, which bounds
 the memory by the block or the longest single text.
 """
 
@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
