@@ -31,6 +31,8 @@ from linetally.sources.tables import read_table
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words and fragments whose ids a worker remembers, about 200 bytes each.
 REMEMBERED = 250_000
+# The same where a worker hands on no ids, and so has memory to spare.
+REMEMBERED_FOR_COUNTS = 1_000_000
 # Texts whose ids are held before they are handed on.
 HELD_TEXTS = 1000
 
@@ -38,7 +40,8 @@ HELD_TEXTS = 1000
 class TokenCodec:
     """Encodes texts to the ids of a BPE vocabulary and back."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
+        self._remembered = remembered
         parts = json.loads(definition)
         if parts["model"]["type"] != "BPE" or parts["decoder"]:
             raise ValueError("only BPE vocabularies without a decoder are supported")
@@ -54,7 +57,7 @@ class TokenCodec:
         """Ids of a whole text, given in UTF-8."""
         words = text.split()
         if new := set(words).difference(self._known):
-            if len(self._known) > REMEMBERED:
+            if len(self._known) > self._remembered:
                 self._known.clear()
                 new = set(words)
             self._learn(new)
@@ -143,7 +146,7 @@ def encode_texts(docs: DataFrame, text_column: str = "text", vocabulary: str | N
 
 
 def _digests(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
-    codec = codec_of(definition.value)
+    codec = codec_of(definition.value, REMEMBERED_FOR_COUNTS)
     for batch in batches:
         counts, of_ids, of_texts = [], [], []
         for text in texts_of(batch.column("text")):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.token_codec import codec_of, texts_of, vocabulary_text
+from linetally.llm.token_codec import REMEMBERED_FOR_COUNTS, codec_of, texts_of, vocabulary_text
 from linetally.session import hadoop_path
 
 KEYS = ("source", "lang", "tokenizer")
@@ -27,7 +27,7 @@ _SUMS = "source string, lang string, tokenizer string, documents long, tokens lo
 
 
 def _token_changes(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
-    codec = codec_of(definition.value)
+    codec = codec_of(definition.value, REMEMBERED_FOR_COUNTS)
     for batch in batches:
         before, after = batch.column("before"), batch.column("after")
         had, has = before.is_valid().to_pylist(), after.is_valid().to_pylist()
