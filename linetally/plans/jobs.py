@@ -16,6 +16,8 @@ earlier result refuse an output path that overlaps any input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,22 +30,24 @@ from linetally.operators.joins import (
 )
 from linetally.operators.keyed import customer_lookup
 from linetally.operators.ordering import sort_by_count_desc
+from linetally.session import fresh_path
 from linetally.sources import tsv
 from linetally.sources.sequence_file import read_sequence_file, write_sequence_file
 from linetally.sources.sinks import guard_output, write_table, write_tsv
-from linetally.sources.text_files import read_lines, read_numbered_lines
-
-
-def _file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, value`` of every line under ``path``, with a
-    per-line id so that quarantine reports can name each line."""
-    numbered = read_numbered_lines(spark, path)
-    return numbered.select(
-        F.col("pos").alias("line_id"),
-        F.col("file").alias("file_name"),
-        "line_no",
-        "value",
-    )
+from linetally.sources.text_files import placed_lines, read_lines, read_numbered_lines, with_line_numbers
+
+
+def _file_records(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``parse`` makes of every line under ``path``, with ``file_name``,
+    ``line_no`` and a ``line_id``.  The text is read and parsed once and its
+    records stored, since a job needs them for its result, its rejects and the
+    line numbers."""
+    stored = fresh_path(spark, "parsed-lines")
+    parse(placed_lines(spark, path)).write.parquet(stored)
+    numbered = with_line_numbers(spark.read.parquet(stored))
+    return numbered.withColumnsRenamed({"pos": "line_id", "file": "file_name"})
 
 
 def quarantine_of(output_path: str, quarantine_path: str | None) -> str:
@@ -75,7 +79,7 @@ def ip_count_desc_job(
     """Rewrite every valid ``ip TAB count`` line of earlier count files,
     ordered by count descending then ip; no re-aggregation.  Invalid lines go
     to ``quarantine_path`` with their file and line number."""
-    records = tsv.count_records(_file_lines(spark, input_path))
+    records = _file_records(spark, input_path, tsv.count_records)
     quarantine = quarantine_of(output_path, quarantine_path)
     guard_output(spark, quarantine, [input_path, output_path])
     rejects = records.filter(~F.col("valid")).select("file_name", "line_no", "value")
@@ -105,8 +109,8 @@ def _sales_inputs(
     quarantine_path: str | None,
 ) -> tuple[DataFrame, DataFrame]:
     guard_output(spark, output_path, [customers_path, purchases_path])
-    customers = tsv.customer_records(_file_lines(spark, customers_path))
-    purchases = tsv.purchase_records(_file_lines(spark, purchases_path))
+    customers = _file_records(spark, customers_path, tsv.customer_records)
+    purchases = _file_records(spark, purchases_path, tsv.purchase_records)
     quarantine = quarantine_of(output_path, quarantine_path)
     guard_output(spark, quarantine, [customers_path, purchases_path, output_path])
     rejects = customers.filter(~F.col("valid")).select(

@@ -9,7 +9,7 @@ that do not have them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.access_log import (
@@ -218,6 +218,77 @@ def hourly_client_counts(lines: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def status_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``hour, status_class, requests``: requests per UTC event hour and class
+    of HTTP status (``4xx``); late lines count in the hour of their event."""
+    req = request_lines(access_lines(spark, tables_dir))
+    status_class = F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx"))
+    return req.groupBy(
+        utc_hour_start(F.col("event_time")).alias("hour"), status_class.alias("status_class")
+    ).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def client_sessions(lines: DataFrame, inactivity_s: int = 1800) -> DataFrame:
+    """``client, session_start, requests, duration_s``: each client's requests,
+    split where nothing came for ``inactivity_s`` seconds or more.
+
+    Lines are first reduced to one row per client and slot of that length.
+    Requests within a slot are always of one session, so only slots are put in
+    order, and a busy client has no more of them than a quiet one."""
+    second = F.unix_seconds("event_time")
+    slots = (
+        timed_lines(lines)
+        .groupBy("client", F.floor(second / inactivity_s).alias("slot"))
+        .agg(F.min(second).alias("first"), F.max(second).alias("last"), F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy("client").orderBy("slot")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    return (
+        slots.withColumn("opens", F.when(pause < inactivity_s, 0).otherwise(1))
+        .withColumn("session", F.sum("opens").over(in_order))
+        .groupBy("client", "session")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("requests"))
+        .select("client", F.timestamp_seconds("first").alias("session_start"), "requests",
+                (F.col("last") - F.col("first")).alias("duration_s"))
+    )
+
+
+def sessions_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``client, session_start, requests, duration_s``: sessions that end after
+    30 minutes without a request, in event time."""
+    return client_sessions(access_lines(spark, tables_dir))
+
+
+def client_peaks(lines: DataFrame, window_s: int = 60, block_s: int = 3600) -> DataFrame:
+    """``client, requests, peak_start``: the most requests of each client in any
+    ``window_s`` seconds, and the earliest second from which they are counted.
+
+    Requests are counted per second first.  A client's seconds are cut into
+    blocks that also hold the start of the next one, so that a busy client is
+    worked on in many places."""
+    block = lambda second: F.floor(second / block_s)
+    second = F.col("second")
+    seconds = (
+        timed_lines(lines).groupBy("client", F.unix_seconds("event_time").alias("second"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("block", F.explode(F.array_distinct(F.array(block(second), block(second - window_s + 1)))))
+    )
+    ahead = Window.partitionBy("client", "block").orderBy("second").rangeBetween(0, window_s - 1)
+    return (
+        seconds.withColumn("requests", F.sum("n").over(ahead))
+        .where(F.col("block") == block(second))
+        .groupBy("client")
+        .agg(F.max(F.struct("requests", (-second).alias("before"))).alias("peak"))
+        .select("client", "peak.requests", F.timestamp_seconds(-F.col("peak.before")).alias("peak_start"))
+    )
+
+
+def client_peak_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``client, requests, peak_start``: each client's largest burst within any
+    60 seconds, which totals hide."""
+    return client_peaks(access_lines(spark, tables_dir))
+
+
 def sampled_ip_count(
     spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 17
 ) -> DataFrame:
@@ -339,3 +410,35 @@ SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, client, count(*) AS cn
 FROM valid_timed GROUP BY 1, 2
 """
 )
+STATUS_BY_HOUR_SQL = (
+    _SQL_TIMED
+    + """
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, (status // 100) || 'xx' AS status_class,
+       count(*) AS requests
+FROM requests GROUP BY 1, 2
+"""
+)
+SESSIONS_PER_CLIENT_SQL = (
+    _SQL_TIMED
+    + """
+SELECT client, min(ts) AT TIME ZONE 'UTC' AS session_start, count(*) AS requests,
+       CAST((epoch_us(max(ts)) - epoch_us(min(ts))) // 1000000 AS BIGINT) AS duration_s
+FROM (
+  SELECT client, ts, sum(opens) OVER (PARTITION BY client ORDER BY ts) AS session FROM (
+    SELECT client, ts, CASE WHEN epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY client ORDER BY ts)
+                                 < 1800000000 THEN 0 ELSE 1 END AS opens
+    FROM valid_timed))
+GROUP BY client, session
+"""
+)
+CLIENT_PEAK_MINUTE_SQL = (
+    _SQL_TIMED
+    + """
+SELECT client, requests, min(ts) AT TIME ZONE 'UTC' AS peak_start FROM (
+  SELECT client, ts, n AS requests, max(n) OVER (PARTITION BY client) AS most FROM (
+    SELECT client, ts, count(*) OVER (PARTITION BY client ORDER BY epoch_us(ts)
+                                      RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) AS n
+    FROM valid_timed))
+WHERE requests = most GROUP BY client, requests
+"""
+)

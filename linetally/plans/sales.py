@@ -194,6 +194,45 @@ def purchases_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refund_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, purchases, purchase_total, refunds, refund_total``: number and sum
+    of positive amounts next to those of negative ones; zeros are on neither side."""
+    amount = F.col("amount")
+    return purchase_rows(spark, tables_dir).where(amount != 0).groupBy("id").agg(
+        F.count_if(amount > 0).alias("purchases"),
+        F.sum(F.when(amount > 0, amount).otherwise(0.0)).alias("purchase_total"),
+        F.count_if(amount < 0).alias("refunds"),
+        F.sum(F.when(amount < 0, amount).otherwise(0.0)).alias("refund_total"),
+    )
+
+
+def customer_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, name, first_file, first_line, last_file, last_line``: every name
+    that a customer id was given, and where it was stated first and last."""
+    place = F.struct("file_name", "line_no")
+    names = customer_rows(spark, tables_dir).groupBy("id", "name").agg(
+        F.min(place).alias("first"), F.max(place).alias("last")
+    )
+    return names.select(
+        "id", "name", F.col("first.file_name").alias("first_file"), F.col("first.line_no").alias("first_line"),
+        F.col("last.file_name").alias("last_file"), F.col("last.line_no").alias("last_line"),
+    )
+
+
+def customer_retention_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``cohort, week, customers``: of the customers who first purchased in the
+    week ``cohort``, how many did so in ``week``.  Weeks are named by their
+    Monday; refunds and undated purchases do not count."""
+    dated = tsv.purchase_records(read_table(spark, tables_dir, "purchase_lines")).where(
+        "valid and amount > 0 and day is not null"
+    )
+    weeks = dated.select("id", F.trunc("day", "week").alias("week"))
+    active = weeks.groupBy("id").agg(F.min("week").alias("cohort"), F.collect_set("week").alias("weeks"))
+    return active.select("cohort", F.explode("weeks").alias("week")).groupBy("cohort", "week").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+
+
 # Expected results in DuckDB SQL over ``customer_lines`` and ``purchase_lines``.
 # The fragments restate the line grammar: strip trailing TABs, split on TAB,
 # strict integer id, strict decimal amount, last (file_name, line_no) wins.
@@ -313,3 +352,21 @@ PURCHASES_PER_DAY_SQL = (
     PARSED_LINES_CTE_SQL
     + "SELECT day, count(*) AS purchases, sum(amount) AS total FROM valid_purchases GROUP BY day"
 )
+REFUND_TOTALS_SQL = (
+    PARSED_LINES_CTE_SQL
+    + """
+SELECT id, count(*) FILTER (amount > 0) AS purchases,
+       coalesce(sum(amount) FILTER (amount > 0), 0) AS purchase_total,
+       count(*) FILTER (amount < 0) AS refunds,
+       coalesce(sum(amount) FILTER (amount < 0), 0) AS refund_total
+FROM valid_purchases WHERE amount <> 0 GROUP BY id
+"""
+)
+CUSTOMER_NAME_HISTORY_SQL = (
+    PARSED_LINES_CTE_SQL
+    + """
+SELECT id, name, first.f AS first_file, first.l AS first_line, last.f AS last_file, last.l AS last_line
+FROM (SELECT id, name, min({'f': file_name, 'l': line_no}) AS first, max({'f': file_name, 'l': line_no}) AS last
+      FROM valid_customers GROUP BY id, name)
+"""
+)

@@ -17,7 +17,9 @@ from linetally.operators.counting import (
     word_counts,
     words,
 )
+from linetally.operators.joins import lookup_join
 from linetally.operators.ordering import top_k, with_position
+from linetally.session import fresh_path
 from linetally.sources.tables import read_table
 
 
@@ -72,6 +74,22 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_path, word, weight``: a word's share of its document, times the
+    logarithm of how rare the word is among documents (TF-IDF).  A word that
+    every document has weighs 0."""
+    stored = fresh_path(spark, "document-words")
+    word_count_per_document(spark, tables_dir).write.parquet(stored)
+    counts = spark.read.parquet(stored)
+    documents = text_lines(spark, tables_dir).agg(F.count_distinct("doc_path")).first()[0]
+    lengths = counts.groupBy("doc_path").agg(F.sum("cnt").alias("tokens"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    weight = F.col("cnt") / F.col("tokens") * F.log(F.lit(documents) / F.col("docs"))
+    return lookup_join(lookup_join(counts, lengths, "doc_path"), spread, "word").select(
+        "doc_path", "word", weight.alias("weight")
+    )
+
+
 # Expected results in DuckDB SQL over the ``text_lines`` table.  DuckDB's
 # lower() maps a final capital sigma to a medial one and a dotted capital I
 # to a plain i, so both are rewritten to their full-mapping forms first.
@@ -114,3 +132,12 @@ WORD_DOCUMENT_FREQUENCY_SQL = (
     WORDS_CTE_SQL
     + "SELECT word, count(DISTINCT doc_path) AS docs, count(*) AS cnt FROM words GROUP BY word"
 )
+DOCUMENT_WORD_WEIGHTS_SQL = (
+    WORDS_CTE_SQL
+    + """
+, counts AS (SELECT doc_path, word, count(*) AS c FROM words GROUP BY 1, 2)
+SELECT doc_path, word, c / sum(c) OVER (PARTITION BY doc_path)
+       * ln((SELECT count(DISTINCT doc_path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""
+)

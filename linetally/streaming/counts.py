@@ -16,13 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.access_log import (
-    client_key,
-    stamp_time,
-    utc_hour_start,
-    with_located,
-)
+from linetally.functions.access_log import client_key, utc_hour_start
 from linetally.operators.counting import words
+from linetally.plans.logs import timed_lines
 from linetally.streaming.sinks import per_batch_writer
 
 ACCESS_LINE_SCHEMA = (
@@ -56,20 +52,11 @@ def word_count_updates(lines: DataFrame) -> DataFrame:
     return words(lines, []).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _timed(lines: DataFrame) -> DataFrame:
-    return (
-        with_located(lines)
-        .withColumn("event_time", stamp_time(F.col("located")))
-        .filter(F.col("event_time").isNotNull())
-        .withColumn("client", client_key(F.col("value")))
-    )
-
-
 def hourly_client_count_updates(lines: DataFrame) -> DataFrame:
     """``hour, client, cnt`` per event hour with no lateness limit: a row
     arriving days late still updates its own hour.  State grows with the
     number of (hour, client) pairs, since no hour is ever closed."""
-    timed = _timed(lines)
+    timed = timed_lines(lines)
     return timed.groupBy(
         utc_hour_start(F.col("event_time")).alias("hour"), "client"
     ).agg(F.count(F.lit(1)).alias("cnt"))
@@ -79,7 +66,7 @@ def hourly_client_counts_final(lines: DataFrame, allowed_lateness: str) -> DataF
     """``hour, client, cnt`` per event hour, emitted once when the watermark
     (latest event time seen minus ``allowed_lateness``) passes the hour's
     end; rows arriving later than that are dropped and state is freed."""
-    timed = _timed(lines).withWatermark("event_time", allowed_lateness)
+    timed = timed_lines(lines).withWatermark("event_time", allowed_lateness)
     hourly = timed.groupBy(F.window("event_time", "1 hour"), "client").agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -91,14 +78,15 @@ def _start(writer, spark: SparkSession, state_partitions: int | None) -> Streami
     checkpoint (a restarted query keeps the number in its checkpoint).
 
     The state of an aggregation is split into ``spark.sql.shuffle.partitions``
-    parts when its checkpoint is created; by default this follows the
-    cluster's parallelism, so every core holds a share of the state.  The
-    session setting is restored once the query has started.
+    parts when its checkpoint is created, and never again, so that setting
+    should suit the largest state to come.  ``state_partitions`` stands in for
+    it; the session setting is restored once the query has started.
     """
+    if state_partitions is None:
+        return writer.start()
     key = "spark.sql.shuffle.partitions"
-    wanted = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(wanted))
+    spark.conf.set(key, str(state_partitions))
     try:
         return writer.start()
     finally:

@@ -21,6 +21,12 @@ PAIRS = {
     "late_access_lines": (logs.late_access_lines, logs.LATE_ACCESS_LINES_SQL),
     "dedupe_access_lines": (logs.dedupe_access_lines, logs.DEDUPE_ACCESS_LINES_SQL),
     "reject_access_lines": (logs.reject_access_lines, logs.REJECT_ACCESS_LINES_SQL),
+    "status_by_hour": (logs.status_by_hour, logs.STATUS_BY_HOUR_SQL),
+    "sessions_per_client": (logs.sessions_per_client, logs.SESSIONS_PER_CLIENT_SQL),
+    "client_peak_minute": (logs.client_peak_minute, logs.CLIENT_PEAK_MINUTE_SQL),
+    "refund_totals": (sales.refund_totals, sales.REFUND_TOTALS_SQL),
+    "customer_name_history": (sales.customer_name_history, sales.CUSTOMER_NAME_HISTORY_SQL),
+    "document_word_weights": (text.document_word_weights, text.DOCUMENT_WORD_WEIGHTS_SQL),
     "tokenize_words": (text.tokenize_words, text.TOKENIZE_WORDS_SQL),
     "normalize_words": (text.normalize_words, text.NORMALIZE_WORDS_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),

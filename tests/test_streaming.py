@@ -133,3 +133,17 @@ def test_replayed_batch_is_published_once(spark, tmp_path):
     assert got == [("a", 1), ("a", 3), ("b", 2)]
     latest = read_latest(spark, sink, "client string, cnt long", ["client"], ["cnt"])
     assert dict(latest.collect()) == {"a": 3, "b": 2}
+
+
+def test_snapshot_replaces_old_batches_for_readers(spark, tmp_path):
+    from linetally.streaming.sinks import compact_latest, per_batch_writer
+
+    sink, schema = str(tmp_path / "counts"), "client string, cnt long"
+    for n, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 1)], [("a", 4)]]):
+        per_batch_writer(sink)(spark.createDataFrame(rows, schema), n)
+        if n in (2, 3):
+            compact_latest(spark, sink, schema, ["client"], ["cnt"])
+    compact_latest(spark, sink, schema, ["client"], ["cnt"])
+    latest = read_latest(spark, sink, schema, ["client"], ["cnt"])
+    assert dict(latest.collect()) == {"a": 4, "b": 2, "c": 1}
+    assert {f.split("/")[-2] for f in latest.inputFiles()} == {"through=2", "batch=000000000003"}
