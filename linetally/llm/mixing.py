@@ -17,6 +17,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ class Mixture(NamedTuple):
     weights: tuple[int, ...] = (5, 2, 1)
     volume: float = 1.5
     passes: int = 2
-    shard_words: int = 20_000_000
+    shard_words: int = 4_000_000
     block_words: int = 250_000
     seed: int = 7
 
@@ -147,20 +148,23 @@ def planned_draws(
     quotas = np.array([r["passes"] * r["blocks"] for r in found], dtype=np.int64)
     quotas += np.array([r["partial"] for r in plans.orderBy("source_no").collect()], dtype=np.int64)
     shards = max(1, round(sum(r["target"] for r in found) / mixture.shard_words))
-    dealt = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(mixture.seed)), axis=0)
-    bounds = docs.sparkSession.createDataFrame(
-        [(k, dealt[:, k].tolist()) for k in range(len(found))], "source_no int, bounds array<long>"
-    )
+    dealt = split_quotas(quotas, shards, np.random.default_rng(mixture.seed))
+    shard, source_no = np.nonzero(dealt)
+    stops = np.cumsum(dealt, axis=0)[shard, source_no]
+    shares = docs.sparkSession.createDataFrame(pa.table({
+        "source_no": pa.array(source_no, pa.int32()), "shard": pa.array(shard, pa.int32()),
+        "first": pa.array(stops - dealt[shard, source_no], pa.int64()), "last": pa.array(stops - 1, pa.int64()),
+    }))
+    places = shares.select("source_no", "shard", F.explode(F.sequence("first", "last")).alias("rank"))
     order = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(mixture.seed + 1), "pass", "block"), "pass", "block")
     blocks = (
         plans.select("source_no", "passes", "partial", "blocks", F.explode(F.sequence(F.lit(0), "passes")).alias("pass"))
         .withColumn("count", F.when(F.col("pass") < F.col("passes"), F.col("blocks")).otherwise(F.col("partial")))
         .where("count > 0")
         .select("source_no", "pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)).alias("block"))
-        .withColumn("rank", F.row_number().over(order) - 1)
-        .join(bounds, "source_no")
-        .select("source_no", "block", F.struct(
-            "pass", F.size(F.filter("bounds", lambda b: b <= F.col("rank"))).alias("shard")).alias("draw"))
+        .withColumn("rank", F.row_number().over(order).cast("long") - 1)
+        .join(places, ["source_no", "rank"])
+        .select("source_no", "block", F.struct("pass", "shard").alias("draw"))
         .groupBy("source_no", "block")
         .agg(F.sort_array(F.collect_list("draw")).alias("__offers"))
     )
