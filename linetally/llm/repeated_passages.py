@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.storage import joinable
+from linetally.llm.storage import stored
 from linetally.llm.words import blocks_of_words, run_hashes, sliding_minimum
 from linetally.sources.tables import read_table
 
@@ -159,7 +159,9 @@ def remove_repeated_passages(
         .agg(F.collect_list(F.struct("start", "length", (F.col(_AT) < F.col("last")).alias("earlier"),
                                      (F.col(_AT) > F.col("least")).alias("later"))).alias(_SPANS))
     )
-    spotted = rows.select(_KEY, _AT, text_column).join(joinable(spans, 16 * F.size(_SPANS)), _KEY)
+    # All three joins on the row's key take the same columns and the same kind
+    # of join, so that the texts are shuffled once, whatever their number.
+    spotted = rows.join(stored(spans).hint("merge"), _KEY)
     schema = f"window long, {_KEY} long, {_AT} long, place int"
     earlier = spotted.mapInArrow(partial(_windows, window=window, text=text_column, side="earlier"), schema)
     later = spotted.mapInArrow(partial(_windows, window=window, text=text_column, side="later"), schema)
@@ -172,7 +174,7 @@ def remove_repeated_passages(
     )
     names = [*docs.drop("n_words", "n_removed").columns, "n_words", "n_removed"]
     schema = docs.drop("n_words", "n_removed").schema.add("n_words", "long").add("n_removed", "long")
-    return rows.drop(_AT).join(joinable(places, 4 * F.size("__places")), _KEY, "left").mapInArrow(
+    return rows.join(places.hint("merge"), _KEY, "left").mapInArrow(
         partial(_cut, window=window, text=text_column, names=names), schema
     )
 
