@@ -132,7 +132,10 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Least of every ``width`` consecutive values, by doubling spans."""
+    """Least of every ``width`` consecutive values, by doubling spans; none if
+    there are fewer values."""
+    if len(values) < width:
+        return values[:0]
     span, least = 1, values
     while span * 2 <= width:
         least = np.minimum(least[: len(least) - span], least[span:])

@@ -95,6 +95,16 @@ def test_repeated_passages_match_a_plain_scan(docs):
             assert (r.n_words, r.n_removed, words(r.text)) == expected[r.doc_id]
 
 
+def test_repeated_passages_of_a_short_text_alone_in_its_batch(spark):
+    texts = {n: " ".join(f"w{k}" for k in range(n)) for n in range(1, 61)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # A partition for each row, so that no batch holds more than one text.
+    alone = table.repartitionByRange(len(texts), "doc_id")
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeated_passages(alone).collect()}
+    # From the second text of 50 words or more on, all but the last word is repeated.
+    assert got == {n: (n, n - 1 if n > 50 else 0) for n in texts}
+
+
 def test_token_ids_are_those_of_the_library(docs):
     from tokenizers import Tokenizer
 
