@@ -5,7 +5,10 @@ little of the text is link text and lowered where much is.  The element whose
 children's densities have the largest sum holds the article.  The least density
 on the path from ``body`` to it is the threshold that further parts, next to
 that path, must reach.  Elements that by their name or role are not part of an
-article (menus, notices, forms, comments and the like) are left out before.
+article (menus, notices, forms, comments and the like) are left out before.  A
+class or id alone does not outweigh the content: an element that contains
+``main`` or ``article`` stays, and on a page without those, one that contains
+most of the text outside links.
 """
 
 from __future__ import annotations
@@ -36,13 +39,14 @@ OUTSIDE = frozenset(
     "option script select style svg template textarea title video".split()
 )
 OUTSIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words in a class or id that say the same.
-OUTSIDE_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|"
+#: Classes and ids that say the same.  A longer name must consist of such words
+#: only: "nav-menu" is one, "has-sidebar" is not.
+_OUTSIDE_WORD = (
+    r"(ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|"
-    r"respond|share|sharing|sidebar|social|sponsor(ed)?|subscribe|toolbar|widget)(?=$|[\s_-]|\d)",
-    re.IGNORECASE,
+    r"respond|share|sharing|sidebar|social|sponsor(ed)?|subscribe|toolbar|widget)"
 )
+OUTSIDE_NAMES = re.compile(rf"(?<!\S){_OUTSIDE_WORD}([_-]+{_OUTSIDE_WORD})*[_-]*\d*(?!\S)", re.IGNORECASE)
 #: Elements that an opening tag ends, unless one of the second set lies between.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -53,10 +57,10 @@ _CELLS = frozenset({"td", "th", "br"})
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "outside", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "parts", "outside", "named", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: Element | None, outside: bool = False):
-        self.tag, self.parent, self.parts, self.outside = tag, parent, [], outside
+    def __init__(self, tag: str, parent: Element | None, outside: bool = False, named: bool = False):
+        self.tag, self.parent, self.parts, self.outside, self.named = tag, parent, [], outside, named
         self.density = self.density_sum = 0.0
 
 
@@ -83,9 +87,11 @@ class _Tree(HTMLParser):
             or (found.get("aria-hidden") or "").lower() == "true"
             or "display:none" in (found.get("style") or "").replace(" ", "").lower()
             or (tag == "header" and not self._within("article", "main"))
-            or (names != " " and OUTSIDE_NAMES.search(names) is not None and tag not in ("article", "main"))
         )
-        element = Element(tag, self.open, outside)
+        named = names != " " and OUTSIDE_NAMES.search(names) is not None and tag not in ("article", "main")
+        if tag in ("article", "main") and not outside:
+            self._keep_around()
+        element = Element(tag, self.open, outside, named)
         self.open.parts.append(element)
         if tag not in VOID:
             self.open = element
@@ -96,6 +102,12 @@ class _Tree(HTMLParser):
     def handle_data(self, data):
         self.open.parts.append(data)
 
+    def _keep_around(self):
+        """No name drops an element that is open now."""
+        element = self.open
+        while element and element.tag not in ("article", "main"):
+            element.named, element = False, element.parent
+
     def _within(self, *tags):
         element = self.open
         while element and element.tag not in tags:
@@ -123,13 +135,33 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
-def _measure(elements: list[Element]) -> None:
+def _without_named(elements: list[Element]) -> list[Element]:
+    """The elements without those that a class or id puts outside the article.
+
+    Where no ``article`` or ``main`` has text, an element with most of the
+    page's text outside links stays.  Where one has, a long advertisement next
+    to a short article still goes."""
+    if not any(e.named for e in elements):
+        return elements
+    _count(elements)
+    marked = any(e.tag in ("article", "main") and e.chars > e.link_chars for e in elements)
+    most = (elements[0].chars - elements[0].link_chars) / 2
+    for e in elements:
+        e.outside = e.named and (marked or e.chars - e.link_chars <= most)
+    return _elements(elements[0])
+
+
+def _count(elements: list[Element]) -> None:
     for e in reversed(elements):
         inner = [p for p in e.parts if not isinstance(p, str)]
         e.chars = sum(len(p.strip()) for p in e.parts if isinstance(p, str)) + sum(p.chars for p in inner)
         e.tags = len(inner) + sum(p.tags for p in inner)
         e.link_chars = e.chars if e.tag == "a" else sum(p.link_chars for p in inner)
         e.link_tags = sum(p.link_tags + (p.tag == "a") for p in inner)
+
+
+def _measure(elements: list[Element]) -> None:
+    _count(elements)
     body = elements[0]
     link_share = body.link_chars / max(body.chars, 1)
     for e in elements:
@@ -170,7 +202,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    elements = _elements(tree.root)
+    elements = _without_named(_elements(tree.root))
     _measure(elements)
     lines, line = [], []
     todo = list(reversed(_article(elements)))

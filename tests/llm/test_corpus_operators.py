@@ -236,6 +236,21 @@ def test_main_text_of_a_page(spark):
     assert main_text("<p>only <b>this<p>and that") == "only this\nand that"
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<div class="content-sidebar-wrap">', "</div>"),
+    ('<div class="page has-sidebar">', "</div>"),
+    ('<section id="related-work">', "</section>"),
+    ('<div class="widget"><main>', "</main></div>"),
+    ('<div id="social"><div><article>', "</article></div></div>"),
+    ('<div class="notice">', "</div>"),
+])
+def test_names_do_not_drop_the_article(opening, closing):
+    text = "A paragraph of the article itself."
+    page = f'<body><div class="x nav-menu">Menu</div>{opening}<p>{text}</p><p>{text}</p>{closing}<p id=ad2>Buy</p></body>'
+    assert main_text(page) == f"{text}\n{text}"
+    assert main_text(f'<div class="ad">{text * 3}</div><article>{text}</article>') == text
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, docs):
     rng = random.Random(3)
     vocabulary = ["w" + str(k) for k in range(3000)]
