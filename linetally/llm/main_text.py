@@ -4,7 +4,9 @@ Every element of a page gets a density: its characters per tag, raised where
 little of the text is link text and lowered where much is.  The element whose
 children's densities have the largest sum holds the article.  The least density
 on the path from ``body`` to it is the threshold that further parts, next to
-that path, must reach.  Elements that by their name or role are not part of an
+that path, must reach, unless they hold running text or their tag says what
+they are (a paragraph, a list, a section).  Parts that are mostly links stay
+out, save headings.  Elements that by their name or role are not part of an
 article (menus, notices, forms, comments and the like) are left out before.  A
 class or id alone does not outweigh the content: an element that contains
 ``main`` or ``article`` stays, and on a page without those, one that contains
@@ -18,6 +20,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,11 @@ BLOCKS = frozenset(
     "header hgroup hr li main ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks whose tag says that they hold text of the page.
+TELLING = BLOCKS - frozenset("address div fieldset hr".split())
+PARAGRAPHS = frozenset("blockquote dd dt figcaption li p pre td".split())
+#: Characters outside links from which text counts as running text.
+RUNNING = 80
 #: Elements that never hold article text.
 OUTSIDE = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe input label menu nav noscript object "
@@ -57,7 +65,8 @@ _CELLS = frozenset({"td", "th", "br"})
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "outside", "named", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "parts", "outside", "named", "chars", "tags", "link_chars", "link_tags",
+                 "heading_chars", "running", "density", "density_sum")
 
     def __init__(self, tag: str, parent: Element | None, outside: bool = False, named: bool = False):
         self.tag, self.parent, self.parts, self.outside, self.named = tag, parent, [], outside, named
@@ -154,10 +163,16 @@ def _without_named(elements: list[Element]) -> list[Element]:
 def _count(elements: list[Element]) -> None:
     for e in reversed(elements):
         inner = [p for p in e.parts if not isinstance(p, str)]
-        e.chars = sum(len(p.strip()) for p in e.parts if isinstance(p, str)) + sum(p.chars for p in inner)
+        own = sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+        e.chars = own + sum(p.chars for p in inner)
         e.tags = len(inner) + sum(p.tags for p in inner)
         e.link_chars = e.chars if e.tag == "a" else sum(p.link_chars for p in inner)
         e.link_tags = sum(p.link_tags + (p.tag == "a") for p in inner)
+        e.heading_chars = e.chars if e.tag in HEADINGS else sum(p.heading_chars for p in inner)
+        if e.tag in PARAGRAPHS:
+            e.running = e.chars - e.link_chars
+        else:
+            e.running = sum(p.running for p in inner) + (own if own >= RUNNING and e.tag != "a" else 0)
 
 
 def _measure(elements: list[Element]) -> None:
@@ -186,11 +201,35 @@ def _article(elements: list[Element]) -> list[Element | str]:
         return body.parts
     threshold = min(e.density for e in path)
     branch = path[-2]
-    return [
-        p for p in body.parts
-        if p is branch or (not isinstance(p, str) and (
-            p.tag in HEADINGS or (p.density >= threshold and 2 * p.link_chars < p.chars)))
-    ]
+    place = body.parts.index(branch)
+    return [*_belonging(body.parts[:place], threshold), branch, *_belonging(body.parts[place + 1 :], threshold)]
+
+
+def _belonging(parts: list[Element | str], threshold: float) -> list[Element | str]:
+    """Those of the parts next to the article that belong to it.  Bare text is
+    judged together with the links and marked words in it."""
+    kept = []
+    for block, run in groupby(parts, lambda p: not isinstance(p, str) and p.tag in BLOCKS):
+        run = list(run)
+        inner = [p for p in run if not isinstance(p, str)]
+        bare = [p for p in run if isinstance(p, str)]
+        chars = sum(len(p.strip()) for p in bare) + sum(p.chars for p in inner)
+        if not block and any(c.isalnum() for p in bare for c in p) and 2 * sum(p.link_chars for p in inner) < chars:
+            kept += run
+        else:
+            kept += [p for p in inner if _belongs(p, threshold)]
+    return kept
+
+
+def _belongs(e: Element, threshold: float) -> bool:
+    if 2 * e.link_chars >= e.chars:
+        return e.tag in HEADINGS
+    return (
+        e.tag in TELLING
+        or e.density >= threshold
+        or e.running >= RUNNING
+        or 2 * e.heading_chars >= e.chars
+    )
 
 
 def _mostly_links(e: Element) -> bool:

@@ -251,6 +251,17 @@ def test_names_do_not_drop_the_article(opening, closing):
     assert main_text(f'<div class="ad">{text * 3}</div><article>{text}</article>') == text
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_article_in_several_parts_of_the_body(tag):
+    long, short = "long text " * 50, "short text " * 9
+    page = (
+        f"<body>Bare <b>text</b> first.<{tag}>{f'<p>{long}</p>' * 5}</{tag}><{tag}>{f'<p>{short}</p>' * 5}</{tag}>"
+        "<div>Posted today</div><div><a href=x>More of this</a> and <a href=y>more of that</a></div><p>The end.</p>"
+    )
+    expected = ["Bare text first.", *[long.strip()] * 5, *[short.strip()] * 5, "The end."]
+    assert main_text(page).split("\n") == expected
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, docs):
     rng = random.Random(3)
     vocabulary = ["w" + str(k) for k in range(3000)]
