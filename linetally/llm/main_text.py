@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -190,19 +190,26 @@ def _measure(elements: list[Element]) -> None:
         e.density_sum += sum(len(p.strip()) for p in e.parts if isinstance(p, str))
 
 
-def _article(elements: list[Element]) -> list[Element | str]:
-    """The parts of the page that make up the article, in page order."""
-    body = elements[0]
-    best = max(elements, key=lambda e: e.density_sum)
-    path = [best]
+def _article(elements: list[Element]) -> list[Element | str | None]:
+    """The parts of the page that make up the article, in page order; None is
+    the edge of a block around it.
+
+    An ``article`` around the densest element is taken whole.  From there to
+    ``body``, each element adds those of its other parts that belong."""
+    path = [max(elements, key=lambda e: e.density_sum)]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    if best is body:
-        return body.parts
     threshold = min(e.density for e in path)
-    branch = path[-2]
-    place = body.parts.index(branch)
-    return [*_belonging(body.parts[:place], threshold), branch, *_belonging(body.parts[place + 1 :], threshold)]
+    start = max((i for i, e in enumerate(path) if e.tag == "article"), default=0)
+    if path[start] is elements[0]:
+        return elements[0].parts
+    before, after = [], []
+    for inner, around in zip(path[start:], path[start + 1 :]):
+        place = around.parts.index(inner)
+        edge = [None] * (around.tag in BLOCKS)
+        before.append(edge + _belonging(around.parts[:place], threshold))
+        after += _belonging(around.parts[place + 1 :], threshold) + edge
+    return [*chain.from_iterable(reversed(before)), path[start], *after]
 
 
 def _belonging(parts: list[Element | str], threshold: float) -> list[Element | str]:

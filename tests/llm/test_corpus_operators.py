@@ -262,6 +262,21 @@ def test_article_in_several_parts_of_the_body(tag):
     assert main_text(page).split("\n") == expected
 
 
+def test_density_selects_inside_wrappers():
+    text = "long text " * 50
+    page = (
+        f"<body><div><div>Posted today</div><div><div><h1>Title</h1></div><div>{f'<p>{text}</p>' * 5}</div>"
+        f"<div><p>{'short text ' * 9}</p></div><div>Rate this</div></div><div>All rights reserved</div></div>"
+    )
+    assert main_text(page).split("\n") == ["Title", *[text.strip()] * 5, ("short text " * 9).strip()]
+    # A wrapper that is mostly links does not take the article with it.
+    links = "<div>" + "<a href=x>Another page</a> " * 1200 + "</div>"
+    assert main_text(f"<div>{links}<div>{f'<p>{text}</p>' * 5}</div></div>").split("\n") == [text.strip()] * 5
+    # Inside an article, short parts stay.
+    page = f"<div><div>Posted today</div><article><div>{f'<p>{text}</p>' * 5}</div><div>Two eggs</div></article></div>"
+    assert main_text(page).split("\n") == [*[text.strip()] * 5, "Two eggs"]
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, docs):
     rng = random.Random(3)
     vocabulary = ["w" + str(k) for k in range(3000)]
