@@ -10,6 +10,8 @@ two texts are.
 So that a subset holds a term or so whatever the text's length, a long text
 uses thinner subsets: each level halves them.  A fingerprint has the hashes of
 its own level and of the next, by which texts of neighbouring levels compare.
+One more hash is of all lexicon terms of the text, so a difference in the terms
+that the thinner subsets leave out shows too.
 
 All of it is built-in expressions; no Python runs on the executors.
 """
@@ -62,7 +64,7 @@ def _subset_hashes(terms: str) -> Column:
 
 
 def with_fingerprints(texts: DataFrame, known: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """The rows of ``texts`` with a fingerprint ``level, own, next`` in place of
+    """The rows of ``texts`` with a fingerprint ``level, own, next, every`` in place of
     each text column (``columns``: text column to new column).
 
     ``known`` is the result of :func:`lexicon`.  A text without lexicon terms,
@@ -99,7 +101,7 @@ def with_fingerprints(texts: DataFrame, known: DataFrame, columns: dict[str, str
         chosen = chosen.withColumns({k: v for n in columns.values() for k, v in step(n).items()})
     return chosen.select(*names, *(
         F.struct(F.col(f"__{n}_level").alias("level"), _subset_hashes(f"__{n}_own").alias("own"),
-                 _subset_hashes(f"__{n}_next").alias("next")).alias(n)
+                 _subset_hashes(f"__{n}_next").alias("next"), F.xxhash64(f"__{n}").alias("every")).alias(n)
         for n in columns.values()
     ))
 
@@ -107,20 +109,23 @@ def with_fingerprints(texts: DataFrame, known: DataFrame, columns: dict[str, str
 def fingerprint_text(fingerprint: str) -> Column:
     """A fingerprint in one line: its level and its sorted hashes in hex."""
     line = lambda part: F.array_join(F.transform(F.sort_array(F.col(f"{fingerprint}.{part}")), lambda h: F.lower(F.hex(h))), ".")
-    return F.concat_ws(":", F.col(f"{fingerprint}.level").cast("string"), line("own"), line("next"))
+    every = F.lower(F.hex(f"{fingerprint}.every"))
+    return F.concat_ws(":", F.col(f"{fingerprint}.level").cast("string"), line("own"), line("next"), every)
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal hashes among the subsets that either text has terms in,
     from 0 to 1.  Texts whose levels differ by more than one have nothing
-    alike."""
+    alike.  Only texts with the same lexicon terms reach 1: where all subsets
+    are equal but other terms differ, one more unequal subset is counted."""
     levels = F.col(f"{a}.level") - F.col(f"{b}.level")
     left = F.when(levels < 0, F.col(f"{a}.next")).otherwise(F.col(f"{a}.own"))
     right = F.when(levels > 0, F.col(f"{b}.next")).otherwise(F.col(f"{b}.own"))
     subsets = lambda hashes: F.transform(hashes, lambda h: h.bitwiseAND(F.lit(SUBSETS - 1)))
     either = F.size(F.array_union(subsets(left), subsets(right)))
     equal = F.size(F.array_intersect(left, right))
-    return F.when((F.abs(levels) > 1) | (either == 0), 0.0).otherwise(equal / either)
+    unseen = (equal == either) & (F.col(f"{a}.every") != F.col(f"{b}.every"))
+    return F.when((F.abs(levels) > 1) | (either == 0), 0.0).otherwise(equal / (either + unseen.cast("int")))
 
 
 def edit_comparison(texts: DataFrame, docs: DataFrame) -> DataFrame:

@@ -290,6 +290,15 @@ def test_fingerprints_tell_edits_from_other_texts(spark, docs):
     assert got[92].near_edited == got[92].near_next == 1.0 and got[92].fingerprint == got[0].fingerprint
 
 
+def test_fingerprints_show_one_changed_word_of_a_long_text(spark):
+    texts = [[f"w{i}x{k}" for k in range(900)] for i in range(20)]
+    rows = [(i, " ".join(t), " ".join(t[:-1]), " ".join(reversed(t))) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, edited string, next string")
+    for r in fingerprints.edit_comparison(table, table).collect():
+        assert r.fingerprint != r.edited_fingerprint
+        assert 0.8 < r.near_edited < 1.0 and r.near_next == 1.0
+
+
 def test_token_totals_count_a_batch_once(spark, tmp_path):
     store, schema = str(tmp_path / "totals"), "source string, lang string, before string, after string"
     load = spark.createDataFrame([("a", "en", None, "one two"), ("a", None, None, "three"), (None, "en", None, "")], schema)
