@@ -84,10 +84,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data or b"", dtype=np.uint8)
 
 
-def blocks_of_words(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
+def blocks_of_words(
+    column: pa.Array, fold_case: bool = False, separators: np.ndarray = _IS_SPACE
+) -> Iterator[Words]:
     """The words of every text of a column, a block of texts at a time.
 
-    ``fold_case`` treats A-Z as a-z; other letters stay as they are."""
+    ``fold_case`` treats A-Z as a-z; other letters stay as they are.  Words end at
+    the bytes for which ``separators`` is true, white space if not told."""
     if len(column) == 0:
         return
     offsets, data = text_buffers(column)
@@ -95,16 +98,16 @@ def blocks_of_words(column: pa.Array, fold_case: bool = False) -> Iterator[Words
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield _words(first, offsets[first : last + 1], data, fold_case)
+        yield _words(first, offsets[first : last + 1], data, fold_case, separators)
         first = last
 
 
-def _words(first: int, offsets: np.ndarray, data: np.ndarray, fold_case: bool) -> Words:
+def _words(first: int, offsets: np.ndarray, data: np.ndarray, fold_case: bool, separators: np.ndarray) -> Words:
     low, high = int(offsets[0]), int(offsets[-1])
     data, offsets = data[low:high], offsets - low
     size = high - low
     inside = np.zeros(size + 1, dtype=bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:size])
+    np.logical_not(separators[data], out=inside[:size])
     opens = inside[:size].copy()
     opens[1:] &= ~inside[: size - 1] if size else opens[1:]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]
