@@ -50,7 +50,7 @@ class _Slices:
     """Counts of eigenvalues above the shifts tried so far."""
 
     def __init__(self, matrix: np.ndarray):
-        radius = np.abs(matrix).sum(axis=1).max()
+        radius = np.abs(matrix).sum(axis=1).max(initial=0.0)
         self.matrix, self.scale = matrix, float(radius) or 1.0
         self.counts = {-1.01 * self.scale: len(matrix), 1.01 * self.scale: 0}
 
