@@ -64,7 +64,7 @@ def size_checked_broadcast(lookup: DataFrame, limit: int = DEFAULT_BROADCAST_LIM
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "left",
     limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:

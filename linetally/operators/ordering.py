@@ -5,6 +5,7 @@
   moving them to one task: rows are range-partitioned and sorted, the sorted
   table is checkpointed, and each partition's offset is the running sum of
   the (few) partition sizes.
+* :func:`with_total_before` adds up what comes before each row in the same way.
 * :func:`top_k` keeps the first k rows of an order with a per-task top-k
   followed by one small merge, and numbers them.
 * :func:`secondary_sort` co-locates each key and sorts inside partitions.
@@ -59,6 +60,22 @@ def with_position(df: DataFrame, order: list[Column], pos: str = "pos") -> DataF
     ).drop(_PID, _MID, "__off")
 
 
+def with_total_before(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows before each row in ``order``.
+
+    The running sum is taken in the range partitions of the sort; what earlier
+    partitions add up to comes from one row for each of them."""
+    work_dir(df.sparkSession)
+    placed = df.orderBy(*order).withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    placed = placed.checkpoint(eager=True)
+    before = lambda window: F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = placed.groupBy(_PID).agg(F.sum(value).alias(value))
+    sums = sums.select(_PID, before(Window.orderBy(_PID)).alias("__off"))
+    within = before(Window.partitionBy(_PID).orderBy(_MID))
+    joined = placed.withColumn(name, within).join(F.broadcast(sums), _PID)
+    return joined.withColumn(name, F.col(name) + F.col("__off")).drop(_PID, _MID, "__off")
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``order`` (all, if fewer) with ``rank`` 1..k.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.operators.counting import client_counts
 from linetally.operators.ordering import sort_by_count_desc
 from linetally.session import fresh_path
 from linetally.sources import tsv
@@ -44,10 +45,26 @@ def merge_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sort_counts_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``ip, cnt``: every valid count line ordered by count descending, then
     ip; no re-aggregation, so an ip from several files appears several times."""
-    rows = parse_count_lines(spark, tables_dir).select("ip", "cnt")
+    rows = tsv.parse_count_lines(count_lines(spark, tables_dir)).select("ip", "cnt")
     return sort_by_count_desc(rows, "ip", "cnt")
 
 
+def count_differences(access_lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """``client, logged, filed``: clients whose number of log lines differs from what
+    count files state in all (``ip, cnt``), null on the side that lacks them."""
+    logged = client_counts(access_lines).withColumnRenamed("cnt", "logged")
+    filed = counts.groupBy(F.col("ip").alias("client")).agg(F.sum("cnt").alias("filed"))
+    return logged.join(filed, "client", "full").where(~F.col("logged").eqNullSafe(F.col("filed")))
+
+
+def count_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``client, logged, filed``: every client whose earlier counts disagree with the
+    access log.  Count lines that can't be read are stored as quarantine."""
+    reject_count_lines(spark, tables_dir)
+    counts = tsv.parse_count_lines(count_lines(spark, tables_dir))
+    return count_differences(read_table(spark, tables_dir, "access_lines"), counts)
+
+
 # Expected results in DuckDB SQL over ``count_lines``: strip trailing TABs,
 # split on TAB, count = strict 32-bit integer in field 1.
 COUNT_LINES_CTE_SQL = r"""
@@ -73,3 +90,11 @@ MERGE_COUNT_FILES_SQL = (
 SORT_COUNTS_DESC_SQL = (
     COUNT_LINES_CTE_SQL + "SELECT ip, CAST(cnt AS BIGINT) AS cnt FROM counts WHERE cnt IS NOT NULL"
 )
+COUNT_RECONCILIATION_SQL = (
+    COUNT_LINES_CTE_SQL
+    + """
+, logged AS (SELECT split_part(value, ' ', 1) AS client, count(*) AS logged FROM access_lines GROUP BY 1),
+filed AS (SELECT ip AS client, CAST(sum(cnt) AS BIGINT) AS filed FROM counts WHERE cnt IS NOT NULL GROUP BY 1)
+SELECT client, logged, filed FROM logged FULL JOIN filed USING (client) WHERE logged IS DISTINCT FROM filed
+"""
+)

@@ -28,6 +28,9 @@ from linetally.session import fresh_path
 from linetally.sources.sinks import write_table
 from linetally.sources.tables import read_table
 
+# A session ends when nothing came for so many seconds.
+INACTIVITY_S = 1800
+
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "access_lines")
@@ -228,19 +231,20 @@ def status_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("requests"))
 
 
-def client_sessions(lines: DataFrame, inactivity_s: int = 1800) -> DataFrame:
-    """``client, session_start, requests, duration_s``: each client's requests,
-    split where nothing came for ``inactivity_s`` seconds or more.
-
-    Lines are first reduced to one row per client and slot of that length.
-    Requests within a slot are always of one session, so only slots are put in
-    order, and a busy client has no more of them than a quiet one."""
+def activity_slots(lines: DataFrame, inactivity_s: int = INACTIVITY_S) -> DataFrame:
+    """``client, slot, first, last, n``: the first and last second with a request and
+    the number of requests, per client and slot of ``inactivity_s`` seconds."""
     second = F.unix_seconds("event_time")
-    slots = (
+    return (
         timed_lines(lines)
         .groupBy("client", F.floor(second / inactivity_s).alias("slot"))
         .agg(F.min(second).alias("first"), F.max(second).alias("last"), F.count(F.lit(1)).alias("n"))
     )
+
+
+def sessions_of_slots(slots: DataFrame, inactivity_s: int = INACTIVITY_S) -> DataFrame:
+    """``client, session_start, requests, duration_s`` put together from the slots of
+    :func:`activity_slots` with the same ``inactivity_s``."""
     in_order = Window.partitionBy("client").orderBy("slot")
     pause = F.col("first") - F.lag("last").over(in_order)
     return (
@@ -253,6 +257,16 @@ def client_sessions(lines: DataFrame, inactivity_s: int = 1800) -> DataFrame:
     )
 
 
+def client_sessions(lines: DataFrame, inactivity_s: int = INACTIVITY_S) -> DataFrame:
+    """``client, session_start, requests, duration_s``: each client's requests,
+    split where nothing came for ``inactivity_s`` seconds or more.
+
+    Lines are first reduced to one row per client and slot of that length.
+    Requests within a slot are always of one session, so only slots are put in
+    order, and a busy client has no more of them than a quiet one."""
+    return sessions_of_slots(activity_slots(lines, inactivity_s), inactivity_s)
+
+
 def sessions_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``client, session_start, requests, duration_s``: sessions that end after
     30 minutes without a request, in event time."""
@@ -316,16 +330,16 @@ def sampled_ip_count(
 # Expected results in DuckDB SQL over the ``access_lines`` table.  The
 # fragments restate the line grammar above: client = text before the first
 # space; stamp = first [dd/Mon/yyyy:HH:MM:SS +hhmm]; request = what follows it.
-_SQL_STAMP = (
+STAMP_SQL = (
     r"\[[0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/"
     r"[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\]"
 )
 _SQL_REQUEST = r'^ "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-)(?: |\z)'
-_SQL_TIMED = f"""
+REQUESTS_CTE_SQL = f"""
 WITH stamped AS (
   SELECT *, split_part(value, ' ', 1) AS client,
-         regexp_extract(value, '(?s)({_SQL_STAMP})(.*)', 1) AS stamp,
-         regexp_extract(value, '(?s)({_SQL_STAMP})(.*)', 2) AS rest
+         regexp_extract(value, '(?s)({STAMP_SQL})(.*)', 1) AS stamp,
+         regexp_extract(value, '(?s)({STAMP_SQL})(.*)', 2) AS rest
   FROM access_lines),
 timed AS (
   SELECT *, try_strptime(substr(stamp, 2, length(stamp) - 2), '%d/%b/%Y:%H:%M:%S %z')
@@ -335,9 +349,9 @@ valid_timed AS (
   SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM timed WHERE ts IS NOT NULL),
 requests AS (
   SELECT *, regexp_extract(rest, '{_SQL_REQUEST}', 2) AS path,
-         CAST(regexp_extract(rest, '{_SQL_REQUEST}', 4) AS INTEGER) AS status,
+         TRY_CAST(regexp_extract(rest, '{_SQL_REQUEST}', 4) AS INTEGER) AS status,
          CASE WHEN regexp_extract(rest, '{_SQL_REQUEST}', 5) = '-' THEN 0
-              ELSE CAST(regexp_extract(rest, '{_SQL_REQUEST}', 5) AS BIGINT) END AS bytes
+              ELSE TRY_CAST(regexp_extract(rest, '{_SQL_REQUEST}', 5) AS BIGINT) END AS bytes
   FROM valid_timed WHERE regexp_matches(rest, '{_SQL_REQUEST}'))
 """
 
@@ -357,18 +371,18 @@ CLIENT_COUNT_PER_LOG_FILE_SQL = (
     "FROM access_lines GROUP BY 1, 2"
 )
 REQUESTS_PER_DAY_SQL = (
-    _SQL_TIMED + "SELECT day, count(*) AS requests FROM valid_timed GROUP BY day"
+    REQUESTS_CTE_SQL + "SELECT day, count(*) AS requests FROM valid_timed GROUP BY day"
 )
 REQUESTS_PER_STATUS_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + "SELECT status, count(*) AS requests, sum(bytes) AS bytes FROM requests GROUP BY status"
 )
 BYTES_PER_CLIENT_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + "SELECT client, count(*) AS requests, sum(bytes) AS bytes FROM requests GROUP BY client"
 )
 TOP_PATHS_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + """
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INTEGER) AS rank, path, requests
 FROM (SELECT path, count(*) AS requests FROM requests GROUP BY path)
@@ -376,11 +390,11 @@ ORDER BY requests DESC, path LIMIT 20
 """
 )
 DISTINCT_CLIENTS_PER_DAY_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + "SELECT day, count(DISTINCT client) AS clients FROM valid_timed GROUP BY day"
 )
 LATE_ACCESS_LINES_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + """
 SELECT line_id, client, ts AT TIME ZONE 'UTC' AS event_time,
        arrived_at AT TIME ZONE 'UTC' AS arrived_at,
@@ -399,19 +413,19 @@ SELECT line_id, log_file, arrived_at AT TIME ZONE 'UTC' AS arrived_at, value, co
 REJECT_ACCESS_LINES_SQL = (
     "SELECT line_id, log_file, value FROM access_lines WHERE NOT coalesce(regexp_matches(value, '"
     + r"^[^ \t]+ [^ \t]+ [^ \t]+ "
-    + _SQL_STAMP
+    + STAMP_SQL
     + r' "[^ \t]+ [^ \t]+ [^ \t]+" [0-9]{3} (?:[0-9]+|-) "[^"]*" "[^"]*"\z'
     + "'), false)"
 )
 HOURLY_CLIENT_COUNTS_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + """
 SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, client, count(*) AS cnt
 FROM valid_timed GROUP BY 1, 2
 """
 )
 STATUS_BY_HOUR_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + """
 SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, (status // 100) || 'xx' AS status_class,
        count(*) AS requests
@@ -419,7 +433,7 @@ FROM requests GROUP BY 1, 2
 """
 )
 SESSIONS_PER_CLIENT_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + """
 SELECT client, min(ts) AT TIME ZONE 'UTC' AS session_start, count(*) AS requests,
        CAST((epoch_us(max(ts)) - epoch_us(min(ts))) // 1000000 AS BIGINT) AS duration_s
@@ -432,7 +446,7 @@ GROUP BY client, session
 """
 )
 CLIENT_PEAK_MINUTE_SQL = (
-    _SQL_TIMED
+    REQUESTS_CTE_SQL
     + """
 SELECT client, requests, min(ts) AT TIME ZONE 'UTC' AS peak_start FROM (
   SELECT client, ts, n AS requests, max(n) OVER (PARTITION BY client) AS most FROM (

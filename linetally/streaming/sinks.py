@@ -30,13 +30,14 @@ def per_batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_appended(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """All rows published to an append sink, without the batch column; none if
-    nothing was published yet."""
+def read_appended(spark: SparkSession, sink: str, schema: str, before: int | None = None) -> DataFrame:
+    """All rows published to an append sink, or those of the batches before the one
+    numbered ``before``, without the batch column; none if there are no such."""
     files, folder = hadoop_path(spark, sink)
     if not files.exists(folder):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch long").parquet(sink).drop("batch")
+    rows = spark.read.schema(f"{schema}, batch long").parquet(sink)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
 def read_latest(

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from linetally.plans import counts, files, incremental, logs, sales, text
+from linetally.plans import access_tables, client_behaviour, counts, files, incremental, logs, purchases, sales, text
 from tests.expected import assert_same
 
 PAIRS = {
@@ -24,6 +24,18 @@ PAIRS = {
     "status_by_hour": (logs.status_by_hour, logs.STATUS_BY_HOUR_SQL),
     "sessions_per_client": (logs.sessions_per_client, logs.SESSIONS_PER_CLIENT_SQL),
     "client_peak_minute": (logs.client_peak_minute, logs.CLIENT_PEAK_MINUTE_SQL),
+    "last_success_before_error": (
+        client_behaviour.last_success_before_error, client_behaviour.LAST_SUCCESS_BEFORE_ERROR_SQL,
+    ),
+    "admitted_after_refusals": (client_behaviour.admitted_after_refusals, client_behaviour.ADMITTED_AFTER_REFUSALS_SQL),
+    "peak_open_sessions": (client_behaviour.peak_open_sessions, client_behaviour.PEAK_OPEN_SESSIONS_SQL),
+    "client_day_differences": (client_behaviour.client_day_differences, client_behaviour.CLIENT_DAY_DIFFERENCES_SQL),
+    "click_path_job": (client_behaviour.click_path_job, client_behaviour.CLICK_PATH_JOB_SQL),
+    "access_log_table_job": (access_tables.access_log_table_job, access_tables.ACCESS_LOG_TABLE_SQL),
+    "count_reconciliation_job": (counts.count_reconciliation_job, counts.COUNT_RECONCILIATION_SQL),
+    "customer_segments_job": (purchases.customer_segments_job, purchases.CUSTOMER_SEGMENTS_SQL),
+    "inverted_index_job": (text.inverted_index_job, text.INVERTED_INDEX_SQL),
+    "word_collocations": (text.word_collocations, text.WORD_COLLOCATIONS_SQL),
     "refund_totals": (sales.refund_totals, sales.REFUND_TOTALS_SQL),
     "customer_name_history": (sales.customer_name_history, sales.CUSTOMER_NAME_HISTORY_SQL),
     "document_word_weights": (text.document_word_weights, text.DOCUMENT_WORD_WEIGHTS_SQL),
