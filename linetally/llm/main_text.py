@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from html.parser import HTMLParser
@@ -29,6 +30,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from linetally.sources.tables import read_table
 
+#: Elements that can be in ``head``; any other one ends it.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -43,7 +46,7 @@ PARAGRAPHS = frozenset("blockquote dd dt figcaption li p pre td".split())
 RUNNING = 80
 #: Elements that never hold article text.
 OUTSIDE = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe input label menu nav noscript object "
+    "aside audio button canvas datalist dialog footer head iframe input label menu nav noscript object "
     "option script select style svg template textarea title video".split()
 )
 OUTSIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -74,13 +77,21 @@ class Element:
 
 
 class _Tree(HTMLParser):
-    """Builds the element tree, with the end tags that HTML lets one omit."""
+    """Builds the element tree, with the end tags that HTML lets one omit.
+
+    For every tag it knows how deep its open elements lie, so that a tag costs the
+    same in whatever depth it stands."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.open = Element("body", None)
+        self.root = Element("body", None)
+        self.open = [self.root]
+        self.depths = defaultdict(list)
+        self.kept = 1
 
     def handle_starttag(self, tag, attrs):
+        if self.depths["head"] and not self.depths["template"] and tag not in HEAD_PARTS:
+            self._close(self.depths["head"][0])
         if tag in ("html", "body"):
             return
         if tag in BLOCKS:
@@ -89,49 +100,50 @@ class _Tree(HTMLParser):
             self._end(*CLOSES[tag])
         found = dict(attrs)
         names = f"{found.get('class') or ''} {found.get('id') or ''}"
+        marks_article = tag in ("article", "main")
         outside = (
             tag in OUTSIDE
             or (found.get("role") or "").lower() in OUTSIDE_ROLES
             or "hidden" in found
             or (found.get("aria-hidden") or "").lower() == "true"
             or "display:none" in (found.get("style") or "").replace(" ", "").lower()
-            or (tag == "header" and not self._within("article", "main"))
+            or (tag == "header" and not self.depths["article"] and not self.depths["main"])
         )
-        named = names != " " and OUTSIDE_NAMES.search(names) is not None and tag not in ("article", "main")
-        if tag in ("article", "main") and not outside:
+        named = tag == "form" or (names != " " and OUTSIDE_NAMES.search(names) is not None and not marks_article)
+        if marks_article and not outside:
             self._keep_around()
-        element = Element(tag, self.open, outside, named)
-        self.open.parts.append(element)
+        element = Element(tag, self.open[-1], outside, named)
+        self.open[-1].parts.append(element)
         if tag not in VOID:
-            self.open = element
+            self.depths[tag].append(len(self.open))
+            self.open.append(element)
 
     def handle_endtag(self, tag):
         self._end({tag}, {"article", "main", "table"} - {tag})
 
     def handle_data(self, data):
-        self.open.parts.append(data)
+        if self.open[-1].tag == "head" and data.strip():
+            self._close(len(self.open) - 1)
+        self.open[-1].parts.append(data)
 
     def _keep_around(self):
         """No name drops an element that is open now."""
-        element = self.open
-        while element and element.tag not in ("article", "main"):
-            element.named, element = False, element.parent
-
-    def _within(self, *tags):
-        element = self.open
-        while element and element.tag not in tags:
-            element = element.parent
-        return element is not None
+        for element in self.open[self.kept :]:
+            element.named = False
+        self.kept = len(self.open)
 
     def _end(self, tags, barriers):
-        """Close up to the nearest open element of ``tags``, if it is in reach."""
-        element = self.open
-        while element.parent is not None and element.tag not in barriers | tags:
-            element = element.parent
-        if element.parent is not None and element.tag in tags:
-            while element.parent.tag in tags and element.parent.parent is not None and tags > {element.tag}:
-                element = element.parent
-            self.open = element.parent
+        """Close up to the nearest open element of ``tags``, if no barrier is nearer."""
+        nearest = max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+        if nearest and all(not self.depths[tag] or self.depths[tag][-1] < nearest for tag in barriers):
+            while len(tags) > 1 and nearest > 1 and self.open[nearest - 1].tag in tags:
+                nearest -= 1
+            self._close(nearest)
+
+    def _close(self, depth):
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+        self.kept = min(self.kept, depth)
 
 
 def _elements(root: Element) -> list[Element]:
