@@ -1,13 +1,16 @@
 """Quality rules whose cutoffs are chosen under a bound on false rejections.
 
 Each rule rejects a document when one of its rates exceeds a cutoff.  The
-cutoffs are chosen per stratum (language) on labelled documents: a cutoff may
-be used only if an exact binomial test shows that it rejects less than
-``RiskLimit.rate`` of the stratum's good documents.  The test level is divided
-by the number of tests (strata, rules and cutoffs), so that with probability
-``1 - RiskLimit.level`` no chosen cutoff breaks its promise.  Of the cutoffs
-that may be used, the one that best tells bad documents from good is taken; a
-stratum with too few labels to prove anything gets no cutoff.
+cutoffs are chosen per stratum (language) on labelled documents, in two halves.
+One half proposes: it adds the cutoff that tells the most bad documents from
+good ones, step by step, so that each step rejects what the one before did and
+more.  The other half tests the steps in this order: a step may be used only if
+an exact binomial test shows that all its rules together reject less than
+``RiskLimit.rate`` of the stratum's good documents.  The first step that fails
+ends the sequence, which keeps the test level without dividing it by the steps;
+it is divided by the number of strata.  So with probability ``1 -
+RiskLimit.level`` the promise holds in every stratum.  A stratum with too few
+labels to prove anything gets no cutoff.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +47,8 @@ RULES = {
 
 
 class RiskLimit(NamedTuple):
-    """A cutoff may reject at most ``rate`` of a stratum's good documents; all
-    cutoffs together may break that with probability ``level`` at most.
+    """All rules together may reject at most ``rate`` of a stratum's good
+    documents; that may fail in any stratum with probability ``level`` at most.
     Rejecting a good document costs as much as keeping ``good_weight`` bad."""
 
     rate: float = 0.02
@@ -126,19 +128,45 @@ def rejects_at_most(rejected: int, good: int, rate: float, level: float) -> bool
     return tail <= math.log(level)
 
 
-def _chosen(group: pd.DataFrame, limit: RiskLimit, level: float) -> pd.DataFrame:
-    """The cutoff of one stratum and rule.  ``passed`` is how many of the
-    rule's cutoffs a document exceeds."""
-    rule = group["rule"].iloc[0]
-    best, cutoff = 0, math.inf
-    good = int(group["good"].sum())
-    for k, value in enumerate(RULES[rule][1], 1):
-        over = group[group["passed"] >= k]
-        lost, caught = int(over["good"].sum()), int(over["bad"].sum())
-        gain = caught - limit.good_weight * lost
-        if gain > best and rejects_at_most(lost, good, limit.rate, level):
-            best, cutoff = gain, value
-    return pd.DataFrame({"stratum": [group["stratum"].iloc[0]], "rule": [rule], "cutoff": [cutoff]})
+def _proposed(passed: np.ndarray, good: np.ndarray, bad: np.ndarray, limit: RiskLimit) -> list[dict[int, int]]:
+    """Growing sets of cutoffs, each as rule number to cutoff number.
+
+    ``passed`` says, for each kind of document, how many cutoffs of each rule it
+    exceeds; ``good`` and ``bad`` how many documents of the kind there are."""
+    steps, cutoffs, rejected, best = [], {}, np.zeros(len(passed), dtype=bool), 0
+    while True:
+        found = None
+        for rule, (_, values) in enumerate(RULES.values()):
+            for number in range(cutoffs.get(rule, len(values) + 1) - 1, 0, -1):
+                over = rejected | (passed[:, rule] >= number)
+                lost = int(good[over].sum())
+                gain = int(bad[over].sum()) - limit.good_weight * lost
+                # Half of what is allowed leaves room for chance in the other labels.
+                if gain > best and 2 * lost <= limit.rate * good.sum():
+                    found, best = (rule, number, over), gain
+        if found is None:
+            return steps
+        rule, number, rejected = found
+        cutoffs = cutoffs | {rule: number}
+        steps.append(cutoffs)
+
+
+def _chosen(group: pa.Table, limit: RiskLimit, level: float) -> pa.Table:
+    """The proven cutoffs of one stratum."""
+    passed = np.array(group["passed"].to_pylist())
+    proposes, good, bad = (group[name].to_numpy() for name in ("proposes", "good", "bad"))
+    proven = {}
+    for cutoffs in _proposed(passed, good * proposes, bad * proposes, limit):
+        over = np.any([passed[:, rule] >= number for rule, number in cutoffs.items()], axis=0)
+        if not rejects_at_most(int(good[over & ~proposes].sum()), int(good[~proposes].sum()), limit.rate, level):
+            break
+        proven = cutoffs
+    rules = list(RULES)
+    return pa.table({
+        "stratum": pa.array([group["stratum"][0].as_py()] * len(proven), group.schema.field("stratum").type),
+        "rule": pa.array([rules[rule] for rule in proven], pa.string()),
+        "cutoff": pa.array([RULES[rules[rule]][1][number - 1] for rule, number in proven.items()], pa.float64()),
+    })
 
 
 def _rates() -> dict[str, Column]:
@@ -157,22 +185,18 @@ def calibrated_cutoffs(
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("__mark"))
     counted = with_counts(docs.select("doc_id", "text", F.col(stratum_column).alias("stratum"))
                           .join(joinable(marks), "doc_id"))
-    exceeded = F.array(*(
-        F.struct(F.lit(rule).alias("rule"),
-                 sum(((rate > c).cast("int") for c in RULES[rule][1]), F.lit(0)).alias("passed"))
-        for rule, rate in _rates().items()
+    passed = F.array(*(
+        sum(((rate > c).cast("int") for c in RULES[rule][1]), F.lit(0)) for rule, rate in _rates().items()
     ))
     tally = stored(
         counted.where(~base_failed())
-        .select("stratum", "__mark", F.explode(exceeded).alias("r"))
-        .groupBy("stratum", "r.rule", "r.passed")
+        .groupBy("stratum", passed.alias("passed"), (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes"))
         .agg(F.count_if(F.col("__mark") > 0).alias("good"), F.count_if(F.col("__mark") <= 0).alias("bad"))
     )
-    tests = tally.select("stratum").distinct().count() * sum(len(c) for _, c in RULES.values())
-    level = limit.level / max(tests, 1)
-    chosen = tally.groupBy("stratum", "rule").applyInPandas(
+    level = limit.level / max(tally.select("stratum").distinct().count(), 1)
+    chosen = tally.groupBy("stratum").applyInArrow(
         lambda group: _chosen(group, limit, level),
-        tally.select("stratum", "rule").schema.add("cutoff", "double"),
+        tally.select("stratum").schema.add("rule", "string").add("cutoff", "double"),
     )
     return chosen.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
