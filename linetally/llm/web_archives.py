@@ -8,7 +8,8 @@ reader fetches the directory at the package's end, then the index, then only
 the byte ranges of the records it wants.
 
 Packages are read and written through Arrow's file systems, so they may lie in
-any store that Arrow reaches.
+any store that Arrow reaches.  A path without a scheme means the store that it
+means to Spark.
 """
 
 from __future__ import annotations
@@ -32,25 +33,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.storage import joinable, stored
-from linetally.session import fresh_path
+from linetally.session import fresh_path, qualified
 from linetally.sources.tables import read_table
 
 ARCHIVE_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.jsonl"
 # Bytes of neighbouring records that are fetched at once.
 RANGE_BYTES = 4 << 20
+# Bytes that one task reads where there are more than enough for all cores.
+TASK_BYTES = 64 << 20
 GZIP_LEVEL = 4
 
 _RECORD = "<urn:page:{}>"
+# A field of our own for URLs that are not valid URIs, so that they come back as written.
+_WRITTEN_URL = "Page-URL-Written"
+_URI_CHARACTERS = "".join(map(chr, range(0x21, 0x7F)))
 _PACKAGES = "path string, records long"
 _RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
+def arrow_uri(uri: str) -> str:
+    """A file's URI as Arrow names its store, which knows S3 by one scheme only."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The store a path or URI names, and the path inside it."""
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
+
+
+def store_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the store it means to Spark; none if that is local."""
+    return re.sub(r"^file:(//)?", "", qualified(spark, path))
 
 
 def payload_digest(payload: bytes) -> str:
@@ -72,7 +88,9 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
         "Content-Length": len(block),
     }
     if url is not None:
-        fields["WARC-Target-URI"] = quote(url, safe="".join(map(chr, range(0x21, 0x7F))).replace("%", ""))
+        fields["WARC-Target-URI"] = quote(url, safe=_URI_CHARACTERS)
+        if fields["WARC-Target-URI"] != url:
+            fields[_WRITTEN_URL] = json.dumps(url)
     if revisit:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         fields["WARC-Refers-To"] = _RECORD.format(refers_to)
@@ -112,6 +130,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     Of pages with equal payloads the one with the largest id is a response,
     which the others revisit.  A null page is an empty payload, a null url has
     no target field."""
+    folder = store_path(pages.sparkSession, folder)
     html = F.coalesce("html", F.lit(""))
     copied = (
         pages.select(F.sha1(html).alias("__digest"), "page_id")
@@ -212,7 +231,7 @@ def parsed_record(record: bytes) -> dict:
     revisit = fields["WARC-Type"] == "revisit"
     return {
         "page_id": number("WARC-Record-ID"),
-        "url": fields.get("WARC-Target-URI"),
+        "url": json.loads(fields[_WRITTEN_URL]) if _WRITTEN_URL in fields else fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"],
         "refers_to": number("WARC-Refers-To"),
         "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
@@ -243,9 +262,15 @@ def _read(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.Reco
 def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
     """Every record of the packages whose ``path`` is given.  A revisit has no
     payload; ``refers_to`` names the page that has it.  Payloads are checked
-    against their digests."""
-    ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(partial(_read, payloads=payloads), _RECORDS)
+    against their digests.
+
+    The ranges to read are listed first and dealt to tasks by their size.  Adaptive
+    execution would put them all into one, as it sees only how short the list is."""
+    ranges = stored(packages.select("path").mapInArrow(_ranges, "path string, start long, length long"))
+    count, size = ranges.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    cores = packages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(count, max(cores, -(-size // TASK_BYTES))))
+    return ranges.repartition(tasks).mapInArrow(partial(_read, payloads=payloads), _RECORDS)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
