@@ -14,7 +14,9 @@ Work stays linear in a group of copies:
   that shares the most buckets with others (the common original of edited
   copies, if there is one);
 * only buckets whose nodes then still belong to several components are compared
-  in full, in blocks, and report one link for two components.
+  in full, in blocks: first the signatures, then the texts of those that have a
+  likely partner in another component.  A block reports one link for two
+  components.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ MISS_RATE = 1e-6
 # Members of one group that a single task compares with the group's pivot.
 GROUP_SLICE = 500
 # Members of a bucket that are compared with each other or another slice at once.
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 1024
 
 _SLOT_SEED = np.uint64(0x5851F42D4C957F2D)
 
@@ -67,10 +69,18 @@ class Likeness(NamedTuple):
     @property
     def differing_bits(self) -> int:
         """Most signature bits in which a pair at the threshold differs."""
-        n, p = self.coordinates, (1 - self.percent / 100) / 2
-        tail = 1.0
+        return self._most((1 - self.percent / 100) / 2)
+
+    @property
+    def differing_marks(self) -> int:
+        """Most coordinates that differ in their last byte in such a pair."""
+        return self._most((1 - self.percent / 100) * 255 / 256)
+
+    def _most(self, chance: float) -> int:
+        """The number that as many coordinates exceed with ``MISS_RATE`` at most."""
+        n, tail = self.coordinates, 1.0
         for k in range(n + 1):
-            tail -= math.comb(n, k) * p**k * (1 - p) ** (n - k)
+            tail -= math.comb(n, k) * chance**k * (1 - chance) ** (n - k)
             if tail <= MISS_RATE:
                 return k
         return n
@@ -113,14 +123,15 @@ def _list_column(rows: list[np.ndarray], width: int) -> pa.Array:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.RecordBatch]:
-    """``doc_id, row_hash, n_shingles, node, bands, bits`` of every text."""
+    """``doc_id, row_hash, n_shingles, node, bands, bits, marks`` of every text;
+    ``marks`` has the last byte of every coordinate."""
     width = like.coordinates
     factors = mixed(np.arange(1, ROWS_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
     band_seeds = mixed(np.arange(101, 101 + like.bands, dtype=np.uint64))
     padding = np.zeros(-width % 64, dtype=bool)
     none = np.empty(0, dtype=np.int64)
     for batch in batches:
-        counts, nodes, bands, bits = [], [], [], []
+        counts, nodes, bands, bits, marks = [], [], [], [], []
         for words in blocks_of_words(batch.column("text"), fold_case=True):
             grams = run_hashes(words.hashes, like.shingle)
             for text in range(len(words.bounds) - 1):
@@ -130,6 +141,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.
                     nodes.append(None)
                     bands.append(none)
                     bits.append(none)
+                    marks.append(None)
                     continue
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
                 nodes.append(int.from_bytes(digest, "little", signed=True))
@@ -138,6 +150,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.
                 bands.append(mixed(keys ^ band_seeds).view(np.int64))
                 odd = np.concatenate([(least & 1).astype(bool), padding])
                 bits.append(np.packbits(odd).view(np.int64))
+                marks.append(least.astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -146,8 +159,9 @@ def _sketches(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.
                 pa.array(nodes, pa.int64()),
                 _list_column(bands, like.bands),
                 _list_column(bits, width),
+                pa.array(marks, pa.binary()),
             ],
-            names=["doc_id", "row_hash", "n_shingles", "node", "bands", "bits"],
+            names=["doc_id", "row_hash", "n_shingles", "node", "bands", "bits", "marks"],
         )
 
 
@@ -191,10 +205,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, like: Likene
     pivots = slices.select(
         "pivot", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("pivot").alias("node")
     )
-    wanted = members.union(pivots).join(nodes.select("node", F.col("doc_id").alias("at")), "node")
-    rows = texts.join(joinable(wanted), F.col("doc_id") == F.col("at")).select(
-        "pivot", "slice", "node", "text"
-    )
+    wanted = members.union(pivots).join(nodes.select("node", "first.row_hash"), "node")
+    rows = texts.join(joinable(wanted), "row_hash").select("pivot", "slice", "node", "text")
     ordered = rows.repartition("pivot", "slice").sortWithinPartitions(
         "pivot", "slice", F.col("node") != F.col("pivot")
     )
@@ -221,12 +233,12 @@ def near_duplicates(
     resemble each other by at least ``like.percent``; ``component_id`` is the
     smallest id reachable over links, and ``kept`` marks the document that
     bears it.  A null text, or one without words, has no shingle and stays
-    alone.  Rows may repeat an id: each row is judged by its own text.  A null
-    id never names a component; a row without one is kept unless its text
-    resembles that of a row with an id.  ``row_hash`` is ``xxhash64`` of id and
-    text.  Other columns of ``docs`` are not read.
+    alone.  Rows may repeat an id: each row is judged by its own text, and of
+    linked rows with the same smallest id one is kept.  A null id never names a
+    component; rows without an id are linked like others, and one of them is kept
+    where no linked row has an id.  ``row_hash`` is ``xxhash64`` of id and text;
+    equal rows share their verdict.  Other columns of ``docs`` are not read.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     hashed = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
         F.xxhash64(id_column, text_column).alias("row_hash"),
@@ -234,47 +246,54 @@ def near_duplicates(
     sketches = stored(
         hashed.mapInArrow(
             partial(_sketches, like=like),
-            "doc_id long, row_hash long, n_shingles long, node long, bands array<long>, bits array<long>",
+            "doc_id long, row_hash long, n_shingles long, node long, bands array<long>, bits array<long>, marks binary",
         )
     )
+    # The row that stands for others: the one with the least id, if any has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")).alias("first")
     nodes = stored(
-        sketches.where("node is not null and doc_id is not null")
+        sketches.where("node is not null")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
-             F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+        .agg(first, F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+             F.first("bits").alias("bits"), F.first("marks").alias("marks"))
     )
+    texts = _each_row_once(hashed.select("row_hash", "text"), sketches)
     labels = _linked(nodes, texts, like)
     named = (
-        nodes.select("node", "doc_id")
+        nodes.select("node", "first")
         .join(labels, "node", "left")
-        .select("node", "doc_id", F.coalesce("component", "node").alias("component"))
+        .select("node", "first", F.coalesce("component", "node").alias("component"))
     )
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "component").select("node", "component_id")
+    least = named.groupBy("component").agg(F.min("first").alias("least"))
+    named = named.join(least, "component").select("node", "least")
     return sketches.select("doc_id", "row_hash", "n_shingles", "node").join(named, "node", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
+        F.when(F.col("least").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        F.coalesce(F.col("row_hash") == F.col("least.row_hash"), F.lit(True)).alias("kept"),
         "row_hash",
     )
 
 
+def _each_row_once(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """``rows`` without repetitions of a ``row_hash``; ``hashes`` has those of all rows."""
+    again = joinable(hashes.groupBy("row_hash").count().where("count > 1").select("row_hash"))
+    if again.isEmpty():
+        return rows
+    repeated = rows.join(again, "row_hash", "left_semi").dropDuplicates(["row_hash"])
+    return rows.join(again, "row_hash", "left_anti").unionByName(repeated)
+
+
 def without_near_duplicates(
     docs: DataFrame, like: Likeness = Likeness(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """``docs`` with one document of every near-duplicate component, the one
     with the smallest id, and one of every repeated row."""
     judged = stored(near_duplicates(docs, like, id_column, text_column).select("row_hash", "kept"))
-    spare = judged.where("not kept").select(F.col("row_hash").alias("__spare")).distinct()
-    row_hash = F.xxhash64(id_column, text_column)
-    rest = docs.join(joinable(spare), row_hash == F.col("__spare"), "left_anti")
-    again = joinable(judged.where("kept").groupBy(F.col("row_hash").alias("__again")).count().where("count > 1").drop("count"))
-    if again.isEmpty():
-        return rest
-    once = rest.join(again, row_hash == F.col("__again"), "left_anti")
-    repeated = rest.join(again, row_hash == F.col("__again")).dropDuplicates(["__again"]).drop("__again")
-    return once.union(repeated)
+    spare = joinable(judged.where("not kept").select("row_hash").distinct())
+    rows = docs.withColumn("row_hash", F.xxhash64(id_column, text_column))
+    kept = _each_row_once(rows.join(spare, "row_hash", "left_anti"), judged.where("kept"))
+    return kept.select(*docs.columns)
 
 
 def _linked(nodes: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
@@ -323,21 +342,57 @@ def _compared(members: DataFrame, nodes: DataFrame, texts: DataFrame, like: Like
         F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("slices"),
     ).where("low <> high")
     slice_, other = F.pmod(F.xxhash64("node"), "slices").cast("int"), F.sequence(F.lit(0), F.col("slices") - 1)
-    wanted = (
+    block = ["bucket", "left", "right"]
+    signed = (
         members.join(open_.select("bucket", "slices"), "bucket")
         .select("bucket", "node", "component", slice_.alias("slice"), F.explode(other).alias("other"))
         .select("bucket", F.least("slice", "other").alias("left"), F.greatest("slice", "other").alias("right"),
                 "node", "component")
-        .join(nodes.select("node", F.col("doc_id").alias("at")), "node")
+        .join(nodes.select("node", "marks", "first.row_hash"), "node")
+        .repartition(*block).sortWithinPartitions(*block)
     )
-    rows = texts.join(joinable(wanted), F.col("doc_id") == F.col("at")).select(
-        "bucket", "left", "right", "node", "component", "text"
+    schema = "bucket long, left int, right int, node long, component long, row_hash long"
+    likely = signed.select(*block, "node", "component", "row_hash", "marks").mapInArrow(
+        partial(_with_likely_partner, like=like), schema
     )
-    return rows.repartition("bucket", "left", "right").sortWithinPartitions("bucket", "left", "right").mapInArrow(
+    rows = texts.join(joinable(likely), "row_hash").select(*block, "component", "text")
+    return rows.repartition(*block).sortWithinPartitions(*block).mapInArrow(
         partial(_crossed, like=like), "a long, b long"
     ).distinct()
 
 
+def _with_likely_partner(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.RecordBatch]:
+    """Members of a block whose signature is like that of one in another component."""
+    block, parts = None, []
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in ("bucket", "left", "right")], axis=1)
+        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
+        for low, high in zip(edges, edges[1:]):
+            if low == high:
+                continue
+            if parts and not np.array_equal(keys[low], block):
+                yield from _likely(parts, like)
+                parts = []
+            block = keys[low]
+            parts.append(batch.slice(low, high - low))
+    if parts:
+        yield from _likely(parts, like)
+
+
+def _likely(parts: list[pa.RecordBatch], like: Likeness) -> list[pa.RecordBatch]:
+    members = pa.Table.from_batches(parts)
+    marks = np.frombuffer(b"".join(members["marks"].to_pylist()), dtype=np.uint8).reshape(-1, like.coordinates)
+    owners = members["component"].to_numpy()
+    likely = np.zeros(len(owners), dtype=bool)
+    for low in range(0, len(owners), 256):
+        some = slice(low, low + 256)
+        differing = np.zeros((len(owners[some]), len(owners)), dtype=np.int16)
+        for mine, theirs in zip(marks[some].T, marks.T):
+            differing += mine[:, None] != theirs
+        likely[some] = ((differing <= like.differing_marks) & (owners[some, None] != owners)).any(axis=1)
+    return members.drop_columns(["marks"]).filter(pa.array(likely)).combine_chunks().to_batches()
+
+
 def _crossed(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.RecordBatch]:
     """Links between components, for every run of rows of one block."""
     block, sets, owners = None, [], []
