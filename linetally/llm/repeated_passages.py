@@ -27,6 +27,9 @@ from linetally.llm.words import blocks_of_words, run_hashes, sliding_minimum
 from linetally.sources.tables import read_table
 
 WINDOW = 50
+# An anchor that occurs more often has the rows of its windows dealt over so many tasks.
+COMMON_RUNS = 1000
+COMMON_PARTS = 64
 
 _NO_ID = 2**63 - 1
 _KEY, _AT, _SPANS = "__row", "__document", "__spans"
@@ -67,7 +70,7 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], window: int, text: str) ->
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int, text: str, side: str) -> Iterator[pa.RecordBatch]:
-    """``window, __row, __document, place`` of the windows in a text's spans
+    """``window, common, __row, __document, place`` of the windows in a text's spans
     that are flagged for ``side``."""
     for batch in batches:
         keys = batch.column(_KEY).to_numpy(zero_copy_only=False)
@@ -75,23 +78,25 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, text: str, side: st
         spans = batch.column(_SPANS)
         for words in blocks_of_words(batch.column(text)):
             hashes = run_hashes(words.hashes, window)
-            places, owners = [], []
+            places, owners, common = [], [], []
             for i in range(len(words.bounds) - 1):
                 for span in spans[words.first + i].as_py() or ():
                     if span[side]:
                         places.append(np.arange(span["start"], span["start"] + span["length"]) + words.bounds[i])
                         owners.append(np.full(span["length"], i))
+                        common.append(np.full(span["length"], span["common"]))
             if not places:
                 continue
             at, owner = np.concatenate(places), np.concatenate(owners)
             yield pa.RecordBatch.from_arrays(
                 [
                     _int64(hashes[at]),
+                    pa.array(np.concatenate(common)),
                     pa.array(keys[words.first + owner]),
                     pa.array(ids[words.first + owner]),
                     pa.array((at - words.bounds[owner]).astype(np.int32)),
                 ],
-                names=["window", _KEY, _AT, "place"],
+                names=["window", "common", _KEY, _AT, "place"],
             )
 
 
@@ -152,22 +157,29 @@ def remove_repeated_passages(
         partial(_anchored_runs, window=window, text=text_column),
         f"anchor long, {_KEY} long, {_AT} long, start int, length int",
     )
-    shared = _owners(runs, "anchor")
+    # Stored first, so that no aggregate stands between a shuffle and the join:
+    # only then can adaptive execution split the runs of a very common anchor.
+    shared = stored(_owners(runs, "anchor"))
     spans = (
         runs.join(shared, "anchor")
         .groupBy(_KEY)
         .agg(F.collect_list(F.struct("start", "length", (F.col(_AT) < F.col("last")).alias("earlier"),
-                                     (F.col(_AT) > F.col("least")).alias("later"))).alias(_SPANS))
+                                     (F.col(_AT) > F.col("least")).alias("later"),
+                                     (F.col("runs") > COMMON_RUNS).alias("common"))).alias(_SPANS))
     )
     # All three joins on the row's key take the same columns and the same kind
     # of join, so that the texts are shuffled once, whatever their number.
     spotted = rows.join(stored(spans).hint("merge"), _KEY)
-    schema = f"window long, {_KEY} long, {_AT} long, place int"
+    schema = f"window long, common boolean, {_KEY} long, {_AT} long, place int"
     earlier = spotted.mapInArrow(partial(_windows, window=window, text=text_column, side="earlier"), schema)
     later = spotted.mapInArrow(partial(_windows, window=window, text=text_column, side="later"), schema)
-    owners = earlier.groupBy("window").agg(F.min(_AT).alias("least"))
+    # The windows of a common anchor meet their owner in many tasks, not in one.
+    parts = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(COMMON_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    part = F.when(F.col("common"), F.pmod(F.xxhash64(_KEY, "place"), F.lit(COMMON_PARTS))).otherwise(0).cast("int")
+    owners = earlier.groupBy("window", "common").agg(F.min(_AT).alias("least"))
     places = (
-        later.join(owners, "window")
+        later.withColumn("part", part)
+        .join(owners.select("window", "least", F.explode(parts).alias("part")), ["window", "part"])
         .where(F.col(_AT) > F.col("least"))
         .groupBy(_KEY)
         .agg(F.collect_set("place").alias("__places"))
@@ -180,8 +192,10 @@ def remove_repeated_passages(
 
 
 def _owners(runs: DataFrame, key: str) -> DataFrame:
-    """Keys that occur in more than one document, with the first and last."""
-    return runs.groupBy(key).agg(F.min(_AT).alias("least"), F.max(_AT).alias("last")).where("least < last")
+    """Keys that occur in more than one document, with the first and last, and how
+    often they occur."""
+    owners = runs.groupBy(key).agg(F.min(_AT).alias("least"), F.max(_AT).alias("last"), F.count(F.lit(1)).alias("runs"))
+    return owners.where("least < last")
 
 
 def repeated_passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

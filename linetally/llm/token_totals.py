@@ -74,7 +74,10 @@ def commit_batch(
 
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
     """``source, lang, tokenizer, documents, tokens`` after all batches; a key
-    that has lost everything is left out."""
+    that has lost everything is left out.  A store without batches has no totals."""
+    files, folders = hadoop_path(spark, f"{store}/batch=*")
+    if not files.globStatus(folders):
+        return spark.createDataFrame([], _SUMS)
     batches = spark.read.schema(_SUMS).option("basePath", store).parquet(f"{store}/batch=*")
     return batches.groupBy(*KEYS).agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
