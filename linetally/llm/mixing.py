@@ -9,11 +9,12 @@ left.  Every shard thus gets an exact number of blocks, in proportions like
 those of a random shuffle of the whole mix, although no block is ever moved
 through a common place.  Inside a shard the rows are shuffled locally.
 
-What meets in one place is one row per source, and one per block.
+What meets on the driver is one row per source, and the top of the tree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.storage import joinable, stored
+from linetally.operators.ordering import with_position
 from linetally.sources.tables import read_table
 
+# Parts of the splitting tree that tasks split on.
+SUBTREES = 1024
+
 _SPREAD = 1 << 52
 
 
@@ -65,18 +70,56 @@ def shared_targets(sizes: list[int], mixture: Mixture) -> list[float]:
     return targets.tolist()
 
 
+def _halves(quotas: np.ndarray, shards: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The quotas of the first half of the shards and of the second."""
+    drawn = random.multivariate_hypergeometric(quotas, int(quotas.sum()) * (shards // 2) // shards, method="marginals")
+    return drawn, quotas - drawn
+
+
 def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -> np.ndarray:
     """Blocks of each source (columns) for each shard (rows): a tree of
     multivariate hypergeometric draws.  Columns add up to ``quotas`` and rows
     differ by one at most."""
     if shards == 1:
         return quotas[None, :]
-    left = shards // 2
-    total = int(quotas.sum())
-    drawn = random.multivariate_hypergeometric(quotas, total * left // shards, method="marginals")
-    return np.concatenate([
-        split_quotas(drawn, left, random), split_quotas(quotas - drawn, shards - left, random)
-    ])
+    left, right = _halves(quotas, shards, random)
+    return np.concatenate([split_quotas(left, shards // 2, random), split_quotas(right, shards - shards // 2, random)])
+
+
+def dealt_quotas(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
+    """``source_no, shard, first, last``: which of a source's blocks, in random
+    order, go to each shard.
+
+    The driver splits the top of the tree, into ``SUBTREES`` parts at most; tasks
+    split the rest, so no place holds a row for every shard and source."""
+    random, nodes = np.random.default_rng(seed), [(0, shards, quotas)]
+    while len(nodes) < min(SUBTREES, shards):
+        split = []
+        for first, count, part in nodes:
+            if count == 1:
+                split.append((first, count, part))
+                continue
+            left, right = _halves(part, count, random)
+            split += [(first, count // 2, left), (first + count // 2, count - count // 2, right)]
+        nodes = split
+    starts = np.cumsum([part for *_, part in nodes], axis=0) - [part for *_, part in nodes]
+    subtrees = spark.createDataFrame(
+        [(first, count, part.tolist(), start.tolist()) for (first, count, part), start in zip(nodes, starts, strict=True)],
+        "first long, shards long, quotas array<long>, starts array<long>",
+    )
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                dealt = split_quotas(np.array(row["quotas"]), row["shards"], np.random.default_rng([seed, row["first"]]))
+                shard, source_no = np.nonzero(dealt)
+                ends = (np.cumsum(dealt, axis=0) + row["starts"])[shard, source_no]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(source_no, pa.int32()), pa.array(shard + row["first"], pa.int32()),
+                     pa.array(ends - dealt[shard, source_no]), pa.array(ends - 1)],
+                    ["source_no", "shard", "first", "last"])
+
+    return subtrees.mapInArrow(deal, "source_no int, shard int, first long, last long")
 
 
 def _turn(seed: int, *columns: str) -> Column:
@@ -130,65 +173,76 @@ def source_plans(docs: DataFrame, mixture: Mixture, turn: Column, size: Column,
     return plans.join(cuts, "source_no", "left").withColumn("cut", F.coalesce("cut", F.lit(-1)))
 
 
-def planned_draws(
-    docs: DataFrame, mixture: Mixture = Mixture(), id_column: str = "doc_id", text_column: str = "text",
-    source_column: str = "source", size: Column | None = None,
-) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``draws``: the shards that
-    take a copy of the document, empty if the mix leaves it out.
-
-    Sources of no words take nothing.  Rows that share an id are drawn
-    together, and a null source is one of its own.  Reruns agree."""
+def _planned(
+    docs: DataFrame, mixture: Mixture, id_column: str, text_column: str, source_column: str, size: Column | None
+) -> tuple[DataFrame, int]:
+    """``row`` (the columns of ``docs``), ``source_size, target, draws``; and the number of shards."""
     turn = _turn(mixture.seed, id_column)
     size = word_count(text_column) if size is None else size
     plans = stored(source_plans(docs, mixture, turn, size, source_column))
-    found = plans.orderBy("source_no").collect()
     last = F.when(F.col("cut") >= 0, F.floor(F.col("cut") / F.lit(_SPREAD) * F.col("blocks")) + 1).otherwise(0)
-    plans = plans.withColumn("partial", last.cast("long"))
-    quotas = np.array([r["passes"] * r["blocks"] for r in found], dtype=np.int64)
-    quotas += np.array([r["partial"] for r in plans.orderBy("source_no").collect()], dtype=np.int64)
+    plans = stored(plans.withColumn("partial", last.cast("long")))
+    found = plans.orderBy("source_no").collect()
+    quotas = np.array([r["passes"] * r["blocks"] + r["partial"] for r in found], dtype=np.int64)
     shards = max(1, round(sum(r["target"] for r in found) / mixture.shard_words))
-    dealt = split_quotas(quotas, shards, np.random.default_rng(mixture.seed))
-    shard, source_no = np.nonzero(dealt)
-    stops = np.cumsum(dealt, axis=0)[shard, source_no]
-    shares = docs.sparkSession.createDataFrame(pa.table({
-        "source_no": pa.array(source_no, pa.int32()), "shard": pa.array(shard, pa.int32()),
-        "first": pa.array(stops - dealt[shard, source_no], pa.int64()), "last": pa.array(stops - 1, pa.int64()),
-    }))
+    shares = dealt_quotas(docs.sparkSession, quotas, shards, mixture.seed)
     places = shares.select("source_no", "shard", F.explode(F.sequence("first", "last")).alias("rank"))
-    order = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(mixture.seed + 1), "pass", "block"), "pass", "block")
     blocks = (
         plans.select("source_no", "passes", "partial", "blocks", F.explode(F.sequence(F.lit(0), "passes")).alias("pass"))
         .withColumn("count", F.when(F.col("pass") < F.col("passes"), F.col("blocks")).otherwise(F.col("partial")))
         .where("count > 0")
         .select("source_no", "pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)).alias("block"))
-        .withColumn("rank", F.row_number().over(order).cast("long") - 1)
+    )
+    # All blocks are put in order at once, source after source, over many tasks.
+    order = [F.col("source_no"), F.xxhash64(F.lit(mixture.seed + 1), "pass", "block"), F.col("pass"), F.col("block")]
+    starts = F.array(*[F.lit(int(n)) for n in np.cumsum(quotas) - quotas]).cast("array<long>")
+    blocks = (
+        with_position(blocks, order, "place")
+        .withColumn("rank", F.col("place") - 1 - F.get(starts, F.col("source_no")))
         .join(places, ["source_no", "rank"])
         .select("source_no", "block", F.struct("pass", "shard").alias("draw"))
         .groupBy("source_no", "block")
-        .agg(F.sort_array(F.collect_list("draw")).alias("__offers"))
+        .agg(F.sort_array(F.collect_list("draw")).alias("offers"))
     )
     blocks = joinable(blocks, 24 * mixture.passes + 24)
-    names = [c for c in docs.columns if c not in ("source_size", "target", "draws")]
-    plan = F.broadcast(plans.withColumnRenamed("source", "__source"))
-    taken = F.filter("__offers", lambda o: (o["pass"] < F.col("passes")) | (F.col("__turn") <= F.col("cut")))
-    return (
-        docs.select(*names, turn.alias("__turn"))
-        .join(plan, F.col(source_column).eqNullSafe(F.col("__source")))
+    taken = F.filter("offers", lambda o: (o["pass"] < F.col("passes")) | (F.col("__turn") <= F.col("cut")))
+    # The input's columns stay in one, so that their names can't clash with these.
+    planned = (
+        docs.select(F.struct(*docs.columns).alias("row"), turn.alias("__turn"), F.col(source_column).alias("from"))
+        .join(F.broadcast(plans), F.col("from").eqNullSafe(F.col("source")))
         .withColumn("block", _block())
         .join(blocks, ["source_no", "block"], "left")
-        .select(*names, "source_size", "target",
+        .select("row", "source_size", "target",
                 F.coalesce(F.transform(taken, lambda o: o["shard"]), F.array().cast("array<int>")).alias("draws"))
     )
+    return planned, shards
+
 
+def planned_draws(
+    docs: DataFrame, mixture: Mixture = Mixture(), id_column: str = "doc_id", text_column: str = "text",
+    source_column: str = "source", size: Column | None = None,
+) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``draws``, in place of columns of
+    those names.  ``draws`` has the shards that take a copy of the document; it is
+    empty if the mix leaves it out.
 
-def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), **columns: str) -> DataFrame:
-    """The mix itself: a row for every copy taken, with the columns of ``docs``,
-    one shard after another in a partition and in random order within each."""
-    drawn = planned_draws(docs, mixture, **columns).drop("source_size", "target")
-    rows = drawn.select(*docs.columns, F.posexplode("draws").alias("__copy", "__shard"))
-    shuffled = F.xxhash64(F.lit(mixture.seed + 2), columns.get("id_column", "doc_id"), "__copy")
-    return rows.repartition("__shard").sortWithinPartitions("__shard", shuffled).drop("__copy", "__shard")
+    Sources of no words take nothing.  Rows that share an id are drawn
+    together, and a null source is one of its own.  Reruns agree."""
+    planned, _ = _planned(docs, mixture, id_column, text_column, source_column, size)
+    names = [c for c in docs.columns if c not in ("source_size", "target", "draws")]
+    return planned.select(*[F.col("row")[c].alias(c) for c in names], "source_size", "target", "draws")
+
+
+def mix_sources(
+    docs: DataFrame, mixture: Mixture = Mixture(), id_column: str = "doc_id", text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """The mix itself: a row for every copy taken, with the columns of ``docs``.
+    Every shard is a partition, in random order."""
+    planned, shards = _planned(docs, mixture, id_column, text_column, source_column, None)
+    copies = planned.select("row", F.posexplode("draws").alias("copy", "shard"))
+    shuffled = F.xxhash64(F.lit(mixture.seed + 2), F.col("row")[id_column], "copy")
+    return copies.repartitionById(shards, "shard").sortWithinPartitions(shuffled).select("row.*")
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
