@@ -82,9 +82,12 @@ def test_a_very_common_passage_is_dealt_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(type(table), "join", watched)
     removed = {r.doc_id: r.n_removed for r in remove_repeated_passages(table).collect()}
     assert removed == {i: 50 if 0 < i < 3000 else 0 for i, _ in rows}
-    # One window has nearly all rows; no part of it has more than a few hundredths.
-    parts = [r["count"] for r in joined[0].groupBy("window", "part").count().collect()]
-    assert sum(parts) == 2999 and max(parts) < 0.04 * sum(parts)
+    # The passage is one window of 2,999 documents; no part of it has more than a few hundredths.
+    parts = defaultdict(list)
+    for r in joined[0].groupBy("window", "part").count().collect():
+        parts[r.window].append(r["count"])
+    most = max(parts.values(), key=sum)
+    assert sum(most) == 2999 and max(most) < 0.04 * 2999
 
 
 def test_totals_of_a_store_without_batches(spark, tmp_path):
