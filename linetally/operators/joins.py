@@ -17,6 +17,8 @@ adaptive execution splits a skewed (hot) customer's partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,21 @@ def measured_size(df: DataFrame) -> int:
     return int(row["bytes"] or 0)
 
 
-def size_checked_broadcast(lookup: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``lookup``, stored once under the work folder, and marked for
+def kept(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """``df`` computed once and stored: in ``folder``, which the caller deletes after
+    use, or as a checkpoint."""
+    if folder is None:
+        work_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+    path = f"{folder}/kept-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def size_checked_broadcast(
+    lookup: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT, folder: str | None = None
+) -> DataFrame:
+    """``lookup``, stored once (see :func:`kept`), and marked for
     broadcast if it measures at most ``limit`` bytes (otherwise the planner
     shuffles both sides of the join).
 
@@ -54,8 +69,7 @@ def size_checked_broadcast(lookup: DataFrame, limit: int = DEFAULT_BROADCAST_LIM
     without computing the lookup twice, and a streaming query that joins
     every micro-batch with it does not recompute it per batch.
     """
-    work_dir(lookup.sparkSession)
-    stored = lookup.checkpoint(eager=True)
+    stored = kept(lookup, folder)
     if measured_size(stored) <= limit:
         return F.broadcast(stored)
     return stored
@@ -67,30 +81,34 @@ def lookup_join(
     key: str | list[str],
     how: str = "left",
     limit: int = DEFAULT_BROADCAST_LIMIT,
+    folder: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a one-row-per-key ``lookup``, broadcasting the lookup
     only when its measured size is within ``limit``."""
-    return facts.join(size_checked_broadcast(lookup, limit), key, how)
+    return facts.join(size_checked_broadcast(lookup, limit, folder), key, how)
 
 
 def join_distinct_sales(
-    purchases: DataFrame, lookup: DataFrame, default: str = "", limit: int = DEFAULT_BROADCAST_LIMIT
+    purchases: DataFrame,
+    lookup: DataFrame,
+    default: str = "",
+    limit: int = DEFAULT_BROADCAST_LIMIT,
+    folder: str | None = None,
 ) -> DataFrame:
     """``id, name, amount``: one row per distinct (id, amount); customers
     without purchases give no row."""
     amounts = distinct_per_key(purchases, "id", "amount")
-    joined = lookup_join(amounts, lookup, "id", "left", limit)
+    joined = lookup_join(amounts, lookup, "id", "left", limit, folder)
     return joined.select("id", F.coalesce("name", F.lit(default)).alias("name"), "amount")
 
 
-def join_sorted_sales(purchases: DataFrame, lookup: DataFrame) -> DataFrame:
+def join_sorted_sales(purchases: DataFrame, lookup: DataFrame, folder: str | None = None) -> DataFrame:
     """``line_id, id, name, amount, amount_text``: every purchase of a known
     customer, joined by sort-merge so that neither side must fit in memory.
 
     The lookup is stored first: adaptive execution splits a hot customer's
     partition only if no aggregate stands between the join and its shuffle."""
-    work_dir(lookup.sparkSession)
-    return purchases.join(lookup.checkpoint(eager=True).hint("merge"), "id", "inner").select(
+    return purchases.join(kept(lookup, folder).hint("merge"), "id", "inner").select(
         "line_id", "id", "name", "amount", "amount_text"
     )
 
@@ -100,10 +118,11 @@ def join_broadcast_lookup(
     lookup: DataFrame,
     default: str = "NotName",
     limit: int = DEFAULT_BROADCAST_LIMIT,
+    folder: str | None = None,
 ) -> DataFrame:
     """``line_id, id, name, amount``: every purchase with its customer name,
     ``default`` when the id has no customer."""
-    joined = lookup_join(purchases, lookup, "id", "left", limit)
+    joined = lookup_join(purchases, lookup, "id", "left", limit, folder)
     return joined.select(
         "line_id", "id", F.coalesce("name", F.lit(default)).alias("name"), "amount"
     )

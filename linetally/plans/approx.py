@@ -40,6 +40,6 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``quantile, amount`` for the median, 90th and 99th percentile of valid
-    purchase amounts, rank error at most 0.01 % of the purchases."""
+    purchase amounts, rank error about 0.05 % of the purchases at most."""
     rows = purchase_rows(spark, tables_dir)
     return approx_quantiles(rows, "amount", [0.5, 0.9, 0.99])

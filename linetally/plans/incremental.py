@@ -131,12 +131,24 @@ def daily_client_counts(lines: DataFrame, skip_days: set) -> DataFrame:
     return keyed.groupBy("day", "client").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _store_undated(spark: SparkSession, lines: DataFrame, folder: str) -> None:
+    """Add the lines of undated files that ``folder`` does not have yet."""
+    undated = lines.filter(arrival_day(F.col("log_file")).isNull()).select("log_file", "value").distinct()
+    files, path = hadoop_path(spark, folder)
+    if files.exists(path):
+        earlier = spark.read.schema("log_file string, value string").parquet(folder)
+        same = undated["log_file"].eqNullSafe(earlier["log_file"]) & undated["value"].eqNullSafe(earlier["value"])
+        undated = undated.join(earlier, same, "left_anti")
+    undated.write.mode("append").parquet(folder)
+
+
 def upsert_daily_counts(
     spark: SparkSession, lines: DataFrame, store: str
 ) -> DataFrame:
     """Apply every not yet applied arrival day of ``lines`` in date order and
     return the stored table.  Lines of files without a day on their path
-    belong to no day; each run writes them to ``<store>-undated``.
+    belong to no day; they go to ``<store>-undated``, each text once for its file,
+    however often the upsert runs.
 
     The unapplied days are counted per client in one scan and written as a
     table partitioned by day under the work folder; the list of days comes
@@ -147,8 +159,7 @@ def upsert_daily_counts(
     staged = fresh_path(spark, "pending-day-counts")
     daily_client_counts(lines, applied).write.partitionBy("day").parquet(staged)
     per_day = spark.read.schema("client string, cnt bigint, day date").parquet(staged)
-    undated = lines.filter(arrival_day(F.col("log_file")).isNull()).select("log_file", "value")
-    undated.write.mode("append").parquet(f"{store.rstrip('/')}-undated")
+    _store_undated(spark, lines, f"{store.rstrip('/')}-undated")
     pending = sorted(r["day"] for r in per_day.select("day").distinct().collect())
     for day in pending:
         # Partition pruning: each day reads only its own folder.

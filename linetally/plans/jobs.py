@@ -11,7 +11,8 @@ lines are spread over several ranges.
 Lines that cannot be parsed are written to a quarantine folder with their
 file and line number instead of failing the job: the folder that is named, or
 ``<output>-rejected``.  Jobs that replace an
-earlier result refuse an output path that overlaps any input.
+earlier result refuse an output path that overlaps any input.  What a job stores
+between its steps is deleted when it ends, also after a failure.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from linetally.operators.joins import (
     join_broadcast_lookup,
     join_distinct_sales,
     join_sorted_sales,
+    kept,
 )
 from linetally.operators.keyed import customer_lookup
 from linetally.operators.ordering import sort_by_count_desc
-from linetally.session import fresh_path
+from linetally.session import scratch_folder
 from linetally.sources import tsv
 from linetally.sources.sequence_file import read_sequence_file, write_sequence_file
 from linetally.sources.sinks import guard_output, write_table, write_tsv
@@ -38,15 +40,13 @@ from linetally.sources.text_files import placed_lines, read_lines, read_numbered
 
 
 def _file_records(
-    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame], scratch: str
 ) -> DataFrame:
     """What ``parse`` makes of every line under ``path``, with ``file_name``,
     ``line_no`` and a ``line_id``.  The text is read and parsed once and its
-    records stored, since a job needs them for its result, its rejects and the
-    line numbers."""
-    stored = fresh_path(spark, "parsed-lines")
-    parse(placed_lines(spark, path)).write.parquet(stored)
-    numbered = with_line_numbers(spark.read.parquet(stored))
+    records stored in ``scratch``, since a job needs them for its result, its
+    rejects and the line numbers."""
+    numbered = with_line_numbers(kept(parse(placed_lines(spark, path)), scratch), scratch)
     return numbered.withColumnsRenamed({"pos": "line_id", "file": "file_name"})
 
 
@@ -79,14 +79,15 @@ def ip_count_desc_job(
     """Rewrite every valid ``ip TAB count`` line of earlier count files,
     ordered by count descending then ip; no re-aggregation.  Invalid lines go
     to ``quarantine_path`` with their file and line number."""
-    records = _file_records(spark, input_path, tsv.count_records)
     quarantine = quarantine_of(output_path, quarantine_path)
     guard_output(spark, quarantine, [input_path, output_path])
-    rejects = records.filter(~F.col("valid")).select("file_name", "line_no", "value")
-    write_table(rejects, quarantine, overwrite=False)
-    valid = records.filter("valid")
-    ordered = valid.orderBy(F.col("cnt").desc(), F.col("ip").asc(), F.col("line_id").asc())
-    write_tsv(ordered.select("ip", "cnt"), output_path)
+    with scratch_folder(spark, "count-lines") as scratch:
+        records = _file_records(spark, input_path, tsv.count_records, scratch)
+        rejects = records.filter(~F.col("valid")).select("file_name", "line_no", "value")
+        write_table(rejects, quarantine, overwrite=False)
+        valid = records.filter("valid")
+        ordered = valid.orderBy(F.col("cnt").desc(), F.col("ip").asc(), F.col("line_id").asc())
+        write_tsv(ordered.select("ip", "cnt"), output_path)
 
 
 def ip_count_ranked_job(
@@ -107,10 +108,11 @@ def _sales_inputs(
     purchases_path: str,
     output_path: str,
     quarantine_path: str | None,
+    scratch: str,
 ) -> tuple[DataFrame, DataFrame]:
     guard_output(spark, output_path, [customers_path, purchases_path])
-    customers = _file_records(spark, customers_path, tsv.customer_records)
-    purchases = _file_records(spark, purchases_path, tsv.purchase_records)
+    customers = _file_records(spark, customers_path, tsv.customer_records, scratch)
+    purchases = _file_records(spark, purchases_path, tsv.purchase_records, scratch)
     quarantine = quarantine_of(output_path, quarantine_path)
     guard_output(spark, quarantine, [customers_path, purchases_path, output_path])
     rejects = customers.filter(~F.col("valid")).select(
@@ -135,12 +137,13 @@ def sales_distinct_join_job(
     """Each customer's distinct amounts with the customer name (``''`` when
     unknown), written as ``name TAB amount`` ordered by id then amount,
     replacing earlier output."""
-    purchases, lookup = _sales_inputs(
-        spark, customers_path, purchases_path, output_path, quarantine_path
-    )
-    rows = join_distinct_sales(purchases, lookup).orderBy("id", "amount")
-    out = rows.select("name", java_double_text(F.col("amount")).alias("amount"))
-    write_tsv(out, output_path, overwrite=True, inputs=[customers_path, purchases_path])
+    with scratch_folder(spark, "sales-lines") as scratch:
+        purchases, lookup = _sales_inputs(
+            spark, customers_path, purchases_path, output_path, quarantine_path, scratch
+        )
+        rows = join_distinct_sales(purchases, lookup, folder=scratch).orderBy("id", "amount")
+        out = rows.select("name", java_double_text(F.col("amount")).alias("amount"))
+        write_tsv(out, output_path, overwrite=True, inputs=[customers_path, purchases_path])
 
 
 def sales_sorted_join_job(
@@ -152,16 +155,17 @@ def sales_sorted_join_job(
 ) -> None:
     """Every purchase of a known customer as ``name TAB amount-as-written``,
     ordered by id, amount, then amount text, replacing earlier output."""
-    purchases, lookup = _sales_inputs(
-        spark, customers_path, purchases_path, output_path, quarantine_path
-    )
-    # line_id breaks ties only to let the range partitioner split a hot
-    # customer's identical lines; the written text is the same either way.
-    rows = join_sorted_sales(purchases, lookup).orderBy(
-        "id", "amount", "amount_text", "line_id"
-    )
-    out = rows.select("name", "amount_text")
-    write_tsv(out, output_path, overwrite=True, inputs=[customers_path, purchases_path])
+    with scratch_folder(spark, "sales-lines") as scratch:
+        purchases, lookup = _sales_inputs(
+            spark, customers_path, purchases_path, output_path, quarantine_path, scratch
+        )
+        # line_id breaks ties only to let the range partitioner split a hot
+        # customer's identical lines; the written text is the same either way.
+        rows = join_sorted_sales(purchases, lookup, scratch).orderBy(
+            "id", "amount", "amount_text", "line_id"
+        )
+        out = rows.select("name", "amount_text")
+        write_tsv(out, output_path, overwrite=True, inputs=[customers_path, purchases_path])
 
 
 def sales_lookup_join_job(
@@ -174,12 +178,13 @@ def sales_lookup_join_job(
     """Every purchase with its customer name from a small lookup read from
     ``customers_path`` (``NotName`` when unknown), written as
     ``name TAB amount`` ordered by name then amount, replacing earlier output."""
-    purchases, lookup = _sales_inputs(
-        spark, customers_path, purchases_path, output_path, quarantine_path
-    )
-    rows = join_broadcast_lookup(purchases, lookup).orderBy("name", "amount", "line_id")
-    out = rows.select("name", java_double_text(F.col("amount")).alias("amount"))
-    write_tsv(out, output_path, overwrite=True, inputs=[customers_path, purchases_path])
+    with scratch_folder(spark, "sales-lines") as scratch:
+        purchases, lookup = _sales_inputs(
+            spark, customers_path, purchases_path, output_path, quarantine_path, scratch
+        )
+        rows = join_broadcast_lookup(purchases, lookup, folder=scratch).orderBy("name", "amount", "line_id")
+        out = rows.select("name", java_double_text(F.col("amount")).alias("amount"))
+        write_tsv(out, output_path, overwrite=True, inputs=[customers_path, purchases_path])
 
 
 def read_job_output(spark: SparkSession, output_path: str) -> DataFrame:

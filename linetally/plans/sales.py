@@ -17,7 +17,7 @@ from linetally.operators.keyed import customer_lookup, distinct_per_key, union_t
 from linetally.operators.ordering import secondary_sort, with_position
 from linetally.session import fresh_path, work_dir
 from linetally.sources import tsv
-from linetally.sources.sinks import write_table
+from linetally.sources.sinks import read_version, write_table, write_version
 from linetally.sources.tables import read_table
 
 
@@ -72,12 +72,11 @@ def reject_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lookup_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, name``: the customer lookup (latest valid line per id), stored as
-    the work folder's ``customer-lookup`` table in place of the one before, and
-    returned as stored."""
-    table = lookup(spark, tables_dir)
-    path = f"{work_dir(spark)}/customer-lookup"
-    write_table(table, path, overwrite=True)
-    return spark.read.parquet(path)
+    the newest version of the work folder's ``customer-lookup`` table and returned
+    as stored."""
+    folder = f"{work_dir(spark)}/customer-lookup"
+    write_version(lookup(spark, tables_dir), folder)
+    return read_version(spark, folder)
 
 
 def distinct_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +77,18 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for what a job keeps only while it runs.  It is deleted when the
+    job ends, also if it fails."""
+    path = fresh_path(spark, label)
+    try:
+        yield path
+    finally:
+        files, folder = hadoop_path(spark, path)
+        files.delete(folder, True)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """(file system, path) handles for ``path`` on its (possibly remote) file
     system, for metadata operations such as listing and small marker files."""

@@ -7,12 +7,13 @@ use Spark's string form, which for doubles is the JVM's (``50.0``, ``1.0E7``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.session import qualified
+from linetally.session import hadoop_path, qualified
 
 
 class OutputPathError(ValueError):
@@ -98,3 +99,28 @@ def write_table(
     if overwrite:
         guard_output(spark, path, [*inputs, *input_paths(df)])
     df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+
+
+def write_version(df: DataFrame, folder: str) -> None:
+    """Store ``df`` as the newest version of the table in ``folder``.
+
+    It takes its place by a rename once it is complete, so a failure leaves the
+    version before, and so do readers that have begun with it.  One writer at a time."""
+    spark = df.sparkSession
+    aside = f"{folder}/_pending-{uuid.uuid4().hex}"
+    df.write.parquet(aside)
+    files, source = hadoop_path(spark, aside)
+    number = max(_versions(spark, folder), default=0) + 1
+    if not files.rename(source, hadoop_path(spark, f"{folder}/version={number:08d}")[1]):
+        raise OSError(f"the new version of {folder} could not be put in place")
+
+
+def read_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of the table in ``folder``."""
+    return spark.read.parquet(f"{folder}/version={max(_versions(spark, folder)):08d}")
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    files, path = hadoop_path(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]

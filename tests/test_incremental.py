@@ -48,6 +48,11 @@ def test_days_are_found_anywhere_on_the_path(spark, tmp_path):
     table = upsert_daily_counts(spark, spark.createDataFrame(rows, "log_file string, value string"), store)
     assert table_of(table) == [("a", 3, dt.date(2026, 3, 1))]
     assert [r.value for r in spark.read.parquet(f"{store}-undated").collect()] == ["b y"]
+    more = [*rows, ("n.log", "c z"), (None, None)]
+    for _ in range(2):
+        upsert_daily_counts(spark, spark.createDataFrame(more, "log_file string, value string"), store)
+    assert {r.value for r in spark.read.parquet(f"{store}-undated").collect()} == {"b y", "c z", None}
+    assert spark.read.parquet(f"{store}-undated").count() == 3
 
 
 def test_resume_after_stop(spark, tmp_path, monkeypatch):

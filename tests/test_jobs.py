@@ -1,8 +1,11 @@
 """Whole jobs on small folders, checked line by line in written order."""
 
+import os
+
 import pytest
 
 from linetally.plans import jobs
+from linetally.session import work_dir
 from linetally.sources.sinks import OutputPathError
 
 
@@ -11,31 +14,48 @@ def write(path, text):
     path.write_text(text, encoding="utf-8")
 
 
+def stored_files(spark):
+    """Files under the session's work folder, checkpoints included."""
+    return {os.path.join(root, name) for root, _, names in os.walk(work_dir(spark).removeprefix("file:")) for name in names}
+
+
 def lines_of(spark, out):
     return [r.line for r in jobs.read_job_output(spark, out).orderBy("line_no").collect()]
 
 
 def test_ip_count_desc_job_orders_by_count(spark, tmp_path):
-    # Sample per-IP counts; the expected order puts the largest count first.
-    write(
-        tmp_path / "counts" / "part-r-00000",
-        "10.0.7.1\t1\n10.0.7.2\t3\n10.0.7.30\t21\n10.0.8.4\t9\n"
-        "10.0.9.5\t3\n10.0.9.66\t3\nbad line\n7.7.7.7\t00002\n",
-    )
-    out = str(tmp_path / "out")
-    rejects = str(tmp_path / "rejects")
+    # Made-up counts: every client has as many lines as its name has letters, with
+    # leading zeros, so equal counts and counts of different length occur.
+    names = ["delta", "a", "gamma", "bb", "epsilon-twelve", "cc", "a"]
+    made = [f"{name}\t{'0' * (i % 3)}{len(name)}" for i, name in enumerate(names)]
+    write(tmp_path / "counts" / "run-1", "\n".join(made[:4]) + "\nno tab 5\n")
+    write(tmp_path / "counts" / "run-2", "\n".join(["\t-4", *made[4:]]) + "\n")
+    out, rejects = str(tmp_path / "out"), str(tmp_path / "rejects")
     jobs.ip_count_desc_job(spark, str(tmp_path / "counts"), out, rejects)
-    assert lines_of(spark, out) == [
-        "10.0.7.30\t21",
-        "10.0.8.4\t9",
-        "10.0.7.2\t3",
-        "10.0.9.5\t3",
-        "10.0.9.66\t3",
-        "7.7.7.7\t2",
-        "10.0.7.1\t1",
-    ]
-    bad = spark.read.parquet(rejects).collect()
-    assert [(r.line_no, r.value) for r in bad] == [(7, "bad line")]
+    assert lines_of(spark, out) == [f"{name}\t{len(name)}" for name in sorted(names, key=lambda n: (-len(n), n))] + ["\t-4"]
+    assert [(r.line_no, r.value) for r in spark.read.parquet(rejects).collect()] == [(5, "no tab 5")]
+
+
+def test_jobs_leave_nothing_in_the_work_folder(spark, tmp_path, monkeypatch):
+    write(tmp_path / "customers" / "a", "1\tAda\n")
+    write(tmp_path / "purchases" / "a", "1\t2.5\nbad\n")
+    write(tmp_path / "counts" / "a", "h\t2\n")
+    folders = [str(tmp_path / name) for name in ("customers", "purchases")]
+    before = stored_files(spark)
+    jobs.ip_count_desc_job(spark, str(tmp_path / "counts"), str(tmp_path / "ranked"))
+    jobs.sales_distinct_join_job(spark, *folders, str(tmp_path / "distinct"))
+    jobs.sales_sorted_join_job(spark, *folders, str(tmp_path / "sorted"))
+    jobs.sales_lookup_join_job(spark, *folders[::-1], str(tmp_path / "named"))
+    assert stored_files(spark) == before
+
+    def fail(*args, **options):
+        assert stored_files(spark) != before
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "write_tsv", fail)
+    with pytest.raises(InterruptedError):
+        jobs.sales_sorted_join_job(spark, *folders, str(tmp_path / "again"))
+    assert stored_files(spark) == before
 
 
 def test_ip_count_jobs(spark, tmp_path):
