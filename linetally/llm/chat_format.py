@@ -74,6 +74,18 @@ def reply_examples(formatted: DataFrame) -> DataFrame:
     )
 
 
+def example_texts(formatted: DataFrame) -> DataFrame:
+    """The examples written out: ``conv_id, example, text, reply_start, reply_length``.
+
+    ``text`` is all that a trainer reads, and its loss mask covers ``reply_length``
+    characters from ``reply_start``.  Every example repeats its context, so long
+    conversations take much more room than in :func:`reply_examples`."""
+    replies = formatted.select("conv_id", "text", F.posexplode("replies").alias("example", "r"))
+    end = F.col("r.start") + F.col("r.length") + len(CLOSE)
+    return replies.select("conv_id", "example", F.substring("text", F.lit(1), end).alias("text"),
+                          F.col("r.start").alias("reply_start"), F.col("r.length").alias("reply_length"))
+
+
 def read_turns(text: Column) -> Column:
     """The turns ``role, text`` of a formatted conversation, in order."""
     parts = F.filter(F.split(text, CLOSE), lambda p: p != "")
