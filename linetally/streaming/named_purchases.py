@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.operators.joins import lookup_join
+from linetally.operators.joins import kept, lookup_join
 from linetally.operators.keyed import union_tagged
+from linetally.session import scratch_folder
 from linetally.sources import tsv
 from linetally.streaming.lookup import NAMED_SCHEMA
 from linetally.streaming.sinks import batch_folder, read_appended, read_latest
@@ -58,13 +59,15 @@ def start_purchase_naming(
         new_purchases = spark.read.parquet(batch_folder(purchases_folder, batch_id))
         old_names = read_appended(spark, names_folder, _NAMES_SCHEMA, before=batch_id)
         old_purchases = read_appended(spark, purchases_folder, _PURCHASES_SCHEMA, before=batch_id)
-        renamed = lookup_join(old_purchases, new_names.select("id"), "id", "left_semi")
-        affected = new_purchases.unionByName(renamed)
-        names = _latest_names(new_names.unionByName(old_names)).select("id", "name")
-        named = lookup_join(affected, names, "id").select(
-            "line_id", "id", F.coalesce("name", F.lit(default)).alias("name"), "amount"
-        )
-        named.write.mode("overwrite").parquet(batch_folder(named_folder, batch_id))
+        with scratch_folder(spark, "purchase-naming") as scratch:
+            renamed = lookup_join(old_purchases, new_names.select("id"), "id", "left_semi", folder=scratch)
+            affected = kept(new_purchases.unionByName(renamed), scratch)
+            # Only the names of these customers are put in order, not all that were ever said.
+            said = lookup_join(new_names.unionByName(old_names), affected.select("id").distinct(), "id", "left_semi", folder=scratch)
+            named = lookup_join(affected, _latest_names(said).select("id", "name"), "id", folder=scratch).select(
+                "line_id", "id", F.coalesce("name", F.lit(default)).alias("name"), "amount"
+            )
+            named.write.mode("overwrite").parquet(batch_folder(named_folder, batch_id))
 
     lines = union_tagged({"customer": customers, "purchase": purchases})
     writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -4,14 +4,21 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from linetally.streaming import named_purchases
 from linetally.streaming.counts import (
     ACCESS_LINE_SCHEMA,
+    STORED_LINE_SCHEMA,
     client_count_updates,
     hourly_client_counts_final,
     read_line_stream,
     start_append_query,
     start_update_query,
 )
+from linetally.streaming.named_purchases import read_named_purchases, start_purchase_naming
+from linetally.streaming.sessions import read_sessions, session_slot_updates
 from linetally.streaming.sinks import read_latest
 
 
@@ -147,3 +154,62 @@ def test_snapshot_replaces_old_batches_for_readers(spark, tmp_path):
     latest = read_latest(spark, sink, schema, ["client"], ["cnt"])
     assert dict(latest.collect()) == {"a": 4, "b": 2, "c": 1}
     assert {f.split("/")[-2] for f in latest.inputFiles()} == {"through=2", "batch=000000000003"}
+
+
+def test_late_lines_extend_join_and_open_sessions(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    at = dt.datetime(2026, 3, 2)
+    stamp = lambda minute: (at + dt.timedelta(minutes=minute)).strftime("%d/%b/%Y:%H:%M:%S")
+    # Minutes of made-up requests of one client, in the order of their arrival.
+    arrivals = [[100, 160], [131], [0, 185], [29, 120]]
+    # First minute, requests and seconds of the sessions after each arrival.
+    expected = [
+        {(100, 1, 0), (160, 1, 0)},
+        {(100, 1, 0), (131, 2, 29 * 60)},
+        {(0, 1, 0), (100, 1, 0), (131, 3, 54 * 60)},
+        {(0, 2, 29 * 60), (100, 5, 85 * 60)},
+    ]
+    for i, minutes in enumerate(arrivals):
+        rows = [(i * 10 + k, "f", k, line("a", stamp(m)), at) for k, m in enumerate(minutes)]
+        land(spark, access_batch(spark, rows), str(tmp_path / "landing"), f"b{i}")
+        stream = read_line_stream(spark, str(tmp_path / "landing"), ACCESS_LINE_SCHEMA)
+        start_update_query(session_slot_updates(stream), str(tmp_path / "sink"), str(tmp_path / "ckpt"),
+                           available_now=True, state_partitions=2).awaitTermination()
+        sessions = read_sessions(spark, str(tmp_path / "sink")).collect()
+        assert {((r.session_start - at).seconds // 60, r.requests, r.duration_s) for r in sessions} == expected[i]
+
+
+def test_purchases_are_renamed_and_a_failed_batch_is_repeated(spark, tmp_path, monkeypatch):
+    folders = {name: tmp_path / name for name in ("customers", "purchases")}
+    for folder in folders.values():
+        folder.mkdir()
+
+    def arrive(kind, name, rows):
+        land(spark, spark.createDataFrame(rows, STORED_LINE_SCHEMA), str(folders[kind]), name)
+
+    def run():
+        streams = [read_line_stream(spark, str(folders[kind]), STORED_LINE_SCHEMA) for kind in ("customers", "purchases")]
+        start_purchase_naming(*streams, str(tmp_path / "sink"), str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+        return sorted(map(tuple, read_named_purchases(spark, str(tmp_path / "sink")).collect()))
+
+    arrive("purchases", "p0", [(1, "p", 1, "7\t2.5"), (2, "p", 2, "8\t1"), (3, "p", 3, "bad")])
+    assert run() == [(1, 7, "NotName", 2.5), (2, 8, "NotName", 1.0)]
+    arrive("customers", "c0", [(10, "b", 1, "7\tAda"), (11, "b", 1, "9\tEve")])
+    assert run() == [(1, 7, "Ada", 2.5), (2, 8, "NotName", 1.0)]
+    # An older line that comes later does not rename; a newer one does.
+    arrive("customers", "c1", [(12, "a", 9, "7\tOld"), (13, "b", 1, "8\tBob")])
+    arrive("purchases", "p1", [(4, "p", 4, "9\t-3")])
+    publish = named_purchases.batch_folder
+
+    def fail_before_naming(folder, batch_id):
+        if folder.endswith("/named"):
+            raise InterruptedError
+        return publish(folder, batch_id)
+
+    monkeypatch.setattr(named_purchases, "batch_folder", fail_before_naming)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(named_purchases, "batch_folder", publish)
+    assert run() == [(1, 7, "Ada", 2.5), (2, 8, "Bob", 1.0), (4, 9, "Eve", -3.0)]
+    arrive("customers", "c2", [(14, "c", 1, "7\tAda B.")])
+    assert run()[0] == (1, 7, "Ada B.", 2.5)
