@@ -304,8 +304,8 @@ def search_index(
     rising id, null ids last.  Repeated rows of ``queries`` count once, but an id
     with several texts is searched for with each.  Queries pass through the driver
     and to every task, as many at a time as ``PASS_BYTES`` allows."""
-    asked = queries.select(F.col(item_column), F.col(query_column).alias("text")).distinct()
-    asked = asked.withColumn("item", F.xxhash64(item_column, "text"))
+    asked = queries.select(F.col(item_column).alias("name"), F.col(query_column).alias("text")).distinct()
+    asked = asked.withColumn("item", F.xxhash64("name", "text"))
     passes = (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES + 1
     found = None
     for number in range(passes):
@@ -314,7 +314,7 @@ def search_index(
         found = results if found is None else found.unionByName(results)
     order = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.join(asked.drop("text"), "item").select(item_column, "rank", "doc_id", "score")
+    return ranked.join(asked.drop("text"), "item").select(F.col("name").alias(item_column), "rank", "doc_id", "score")
 
 
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

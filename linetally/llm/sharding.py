@@ -131,10 +131,10 @@ def into_shards(
     before = ",".join(str(cut.rows - cuts[i - i % tasks].rows) for i, cut in enumerate(cuts))
     part, in_partition = F.col("__part"), F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
     return (
-        df.select(*names, size.alias("size"), high.alias("high"), low.alias("low"))
-        .withColumn("__part", place_among([cut.key for cut in cuts[1:]], "high", "low"))
+        df.select(*names, size.alias("size"), high.alias("__high"), low.alias("__low"))
+        .withColumn("__part", place_among([cut.key for cut in cuts[1:]], "__high", "__low"))
         .repartitionById(parts, "__part")
-        .sortWithinPartitions("high", "low")
+        .sortWithinPartitions("__high", "__low")
         .select(*names, "size", F.floor(part / tasks).cast("int").alias("shard"),
                 (F.get(F.split(F.lit(before), ",").cast("array<long>"), part) + in_partition).alias("slot"))
     )

@@ -63,10 +63,11 @@ def test_search_matches_scoring_every_document(spark, monkeypatch, segment_terms
 def test_queries_in_several_passes_give_the_same(spark, monkeypatch):
     table = spark.createDataFrame(made_documents(), "doc_id long, text string")
     index = build_index(table).checkpoint()
-    asked = spark.createDataFrame([(i, f"wörd{i} wörd{i + 3}") for i in range(12)], "item_id long, text string")
-    once = sorted(search_index(index, asked).collect())
+    asked = spark.createDataFrame([(i, f"wörd{i} wörd{i + 3}") for i in range(12)], "item long, words string")
+    once = sorted(search_index(index, asked, query_column="words", item_column="item").collect())
+    assert len(once) == 120 and {r["item"] for r in once} == set(range(12))
     monkeypatch.setattr(ranked_search, "PASS_BYTES", 50)
-    assert sorted(search_index(index, asked).collect()) == once
+    assert sorted(search_index(index, asked, query_column="words", item_column="item").collect()) == once
 
 
 def test_no_documents_or_no_queries(spark):

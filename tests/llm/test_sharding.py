@@ -6,12 +6,12 @@ import pytest
 
 from linetally.llm.sharding import Sharding, into_shards
 
-SCHEMA = "doc_id long, text string, part long, shard string"
+SCHEMA = "doc_id long, text string, high long, shard string"
 
 
 def shards_of(spark, rows, sharding):
     result = into_shards(spark.createDataFrame(rows, SCHEMA).repartition(5), sharding)
-    assert result.columns == ["doc_id", "text", "part", "size", "shard", "slot"]
+    assert result.columns == ["doc_id", "text", "high", "size", "shard", "slot"]
     members = defaultdict(list)
     for r in result.collect():
         assert r["size"] == len((r["text"] or "").encode()) + 1
