@@ -72,6 +72,26 @@ def access_log_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_access_table(spark, folder).drop("day")
 
 
+def dead_links(lines: DataFrame) -> DataFrame:
+    """``path, referer, requests, clients, last_seen``: pages that are gone (status 404
+    or 410) with the page that led to them, for well-formed lines that name one.
+
+    Requests are counted per client first, so no link's clients meet in one place."""
+    gone = typed_access_lines(lines).where(F.col("status").isin(404, 410) & ~F.col("referer").isin("", "-"))
+    per_client = gone.groupBy("path", "referer", "client").agg(
+        F.count(F.lit(1)).alias("requests"), F.max("event_time").alias("last_seen")
+    )
+    return per_client.groupBy("path", "referer").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("clients"), F.max("last_seen").alias("last_seen")
+    )
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``path, referer, requests, clients, last_seen``: links to pages that are gone, so
+    that the pages with the links can be mended."""
+    return dead_links(access_lines(spark, tables_dir))
+
+
 def traffic_summaries(lines: DataFrame, precision: int = 14) -> DataFrame:
     """``day, status_class, requests, clients``: a row per UTC event day and class of
     HTTP status, ``clients`` being a mergeable sketch of the distinct clients whose
@@ -118,6 +138,10 @@ SELECT line_id, p.client, p.user_name, ts AT TIME ZONE 'UTC' AS event_time, p.me
        CAST(p.status AS INTEGER) AS status, sent AS bytes, p.referer, p.agent
 FROM typed WHERE ts IS NOT NULL AND sent IS NOT NULL
 """
+BROKEN_LINKS_SQL = f"""
+SELECT path, referer, count(*) AS requests, count(DISTINCT client) AS clients, max(event_time) AS last_seen
+FROM ({ACCESS_LOG_TABLE_SQL}) WHERE status IN (404, 410) AND referer NOT IN ('', '-') GROUP BY path, referer
+"""
 # The exact number of clients, which the job estimates.
 TRAFFIC_SUMMARY_SQL = (
     REQUESTS_CTE_SQL

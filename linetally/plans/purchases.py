@@ -97,6 +97,24 @@ def customer_scores(lines: DataFrame) -> DataFrame:
     return scored.select("id", "last_day", "purchases", "total", "recency", "frequency", "monetary")
 
 
+def spending_changes(lines: DataFrame, days: int = 14) -> DataFrame:
+    """``id, recent, before, change`` for customers with a purchase in the latest
+    ``days`` days of the table or in as many before: what each spent in both, and the
+    difference, rounded to two decimals.  Refunds count against their customer."""
+    dated = dated_purchases(lines)
+    last = dated.agg(F.max("day")).first()[0]
+    age = F.datediff(F.lit(last).cast("date"), "day")
+    spent = lambda from_, to: F.round(F.coalesce(F.sum(F.when((age >= from_) & (age < to), F.col("amount"))), F.lit(0.0)), 2)
+    totals = dated.where(age < 2 * days).groupBy("id").agg(spent(0, days).alias("recent"), spent(days, 2 * days).alias("before"))
+    return totals.withColumn("change", F.round(F.col("recent") - F.col("before"), 2))
+
+
+def customer_spending_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, recent, before, change``: how each customer's spending of the latest two
+    weeks departs from that of the two weeks before."""
+    return spending_changes(read_table(spark, tables_dir, "purchase_lines"))
+
+
 def customer_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, last_day, purchases, total, recency, frequency, monetary``: customers
     scored for targeted offers, stored as a table and returned as stored."""
@@ -119,3 +137,15 @@ SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER ()
 FROM totals
 """
 )
+CUSTOMER_SPENDING_CHANGES_SQL = (
+    PARSED_LINES_CTE_SQL
+    + """
+, aged AS (
+  SELECT id, amount, (SELECT max(day) FROM valid_purchases) - day AS age FROM valid_purchases WHERE day IS NOT NULL),
+totals AS (
+  SELECT id, round(coalesce(sum(amount) FILTER (age < 14), 0), 2) AS recent,
+         round(coalesce(sum(amount) FILTER (age >= 14), 0), 2) AS before
+  FROM aged WHERE age < 28 GROUP BY id)
+SELECT id, recent, before, round(recent - before, 2) AS change FROM totals
+"""
+)

@@ -32,6 +32,8 @@ PAIRS = {
     "client_day_differences": (client_behaviour.client_day_differences, client_behaviour.CLIENT_DAY_DIFFERENCES_SQL),
     "click_path_job": (client_behaviour.click_path_job, client_behaviour.CLICK_PATH_JOB_SQL),
     "access_log_table_job": (access_tables.access_log_table_job, access_tables.ACCESS_LOG_TABLE_SQL),
+    "broken_links": (access_tables.broken_links, access_tables.BROKEN_LINKS_SQL),
+    "customer_spending_changes": (purchases.customer_spending_changes, purchases.CUSTOMER_SPENDING_CHANGES_SQL),
     "count_reconciliation_job": (counts.count_reconciliation_job, counts.COUNT_RECONCILIATION_SQL),
     "customer_segments_job": (purchases.customer_segments_job, purchases.CUSTOMER_SEGMENTS_SQL),
     "inverted_index_job": (text.inverted_index_job, text.INVERTED_INDEX_SQL),
