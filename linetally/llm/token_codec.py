@@ -133,6 +133,9 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition, text: str, names: li
         yield pa.RecordBatch.from_arrays(
             [tokens if n == "tokens" else batch.column(n) for n in names], names=names
         )
+    # Spark keeps the worker for other work, which may need the memory.
+    codec_of.cache_clear()
+    pa.default_memory_pool().release_unused()
 
 
 def encode_texts(docs: DataFrame, text_column: str = "text", vocabulary: str | None = None) -> DataFrame:
