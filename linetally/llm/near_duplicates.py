@@ -45,7 +45,7 @@ MISS_RATE = 1e-6
 # Members of one group that a single task compares with the group's pivot.
 GROUP_SLICE = 500
 # Members of a bucket that are compared with each other or another slice at once.
-BLOCK_MEMBERS = 1024
+BLOCK_MEMBERS = 256
 
 _SLOT_SEED = np.uint64(0x5851F42D4C957F2D)
 
