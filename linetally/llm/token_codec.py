@@ -17,6 +17,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,9 @@ class TokenCodec:
         self._library.no_padding()
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self._tokens = {i: t for t, i in (parts["model"]["vocab"] | added).items()}
-        self._cuts = forced_cuts(self._tokens.values(), parts["model"]["end_of_word_suffix"] or "")
+        self._cuts = np.zeros(1 << 16, dtype=bool)
+        for a, b in forced_cuts(self._tokens.values(), parts["model"]["end_of_word_suffix"] or ""):
+            self._cuts[a << 8 | b] = True
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> np.ndarray:
@@ -72,20 +75,23 @@ class TokenCodec:
             return " ".join(self._tokens[i] for i in ids.tolist() if i in self._tokens)
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode the fragments of new words, each on its own, and join them."""
-        known, cuts = self._known, self._cuts
-        split = {}
-        for word in words:
-            if at := [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair in cuts]:
-                split[word] = [word[i:j] for i, j in zip([0, *at], [*at, len(word)])]
-        whole = words - split.keys()
-        new = list(whole.union(*split.values()).difference(known))
-        for fragment, found in zip(new, self._library.encode_batch_fast(
-            [f.decode() for f in new], add_special_tokens=False
-        )):
-            known[fragment] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, fragments in split.items():
-            known[word] = b"".join([known[f] for f in fragments])
+        """Encode the fragments of new words, each on its own, and join them.
+
+        The library is called for one fragment at a time, since its threads for
+        batches would compete with the other tasks of the machine."""
+        known, encode = self._known, self._library.encode
+        text = np.frombuffer(b" ".join(words), dtype=np.uint8)
+        pairs = text[:-1].astype(np.uint16) << 8 | text[1:]
+        # No word holds white space, so a tab can mark the cuts inside words.
+        marked = np.insert(text, np.flatnonzero(self._cuts[pairs]) + 1, ord("\t")).tobytes()
+        for word, parts in zip(words, marked.split(b" ")):
+            fragments = parts.split(b"\t")
+            for fragment in fragments:
+                if fragment not in known:
+                    ids = encode(fragment.decode(), add_special_tokens=False).ids
+                    known[fragment] = pack(f"<{len(ids)}I", *ids)
+            if len(fragments) > 1:
+                known[word] = b"".join([known[f] for f in fragments])
 
 
 def forced_cuts(tokens: Iterable[str], word_end: str) -> set[tuple[int, int]]:
