@@ -66,6 +66,10 @@ class TokenCodec:
             self._learn(new)
         return np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype="<u4")
 
+    def forget(self) -> None:
+        """Give back the memory of the words encoded so far."""
+        self._known.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of the ids, special ones included, joined by a space;
         ids that the vocabulary lacks are left out."""
@@ -139,8 +143,9 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition, text: str, names: li
         yield pa.RecordBatch.from_arrays(
             [tokens if n == "tokens" else batch.column(n) for n in names], names=names
         )
-    # Spark keeps the worker for other work, which may need the memory.
-    codec_of.cache_clear()
+    # Spark keeps the worker for other work, which may need the memory of the words.
+    # The vocabulary stays: to build it anew for each task costs more memory in the end.
+    codec.forget()
     pa.default_memory_pool().release_unused()
 
 
