@@ -1,8 +1,10 @@
 """Readers and writers: exact bytes, ordering on read-back, guards."""
 
+import bz2
 import glob
 import gzip
 import os
+from collections import Counter
 
 import pytest
 
@@ -97,6 +99,30 @@ def test_read_lines_plain_gzip_hidden(spark, tmp_path):
     assert got == sorted(["one", "", "  ", "four", "five", "six", "zé", "last"])
 
 
+def test_read_lines_splits_small_and_large_files_alike(spark, tmp_path):
+    # Made-up bytes: a byte order mark, all line ends, separators that end no line, bytes that are not UTF-8.
+    mark = b"\xef\xbb\xbf"
+    texts = [b"", b"\n", mark, mark + b"x\n" + mark + b"y", b"a\r\n\r\r\nb\r", b"v\x0bt\x0cf\x1cs\xe2\x80\xa8u\n", b"\xff\xc3\n\x00"]
+    for i, text in enumerate([*texts, b"long line\n" * 20_000]):
+        (tmp_path / f"{i}.txt").write_bytes(text)
+        (tmp_path / f"{i}.GZ").write_bytes(gzip.compress(text) + gzip.compress(b"more\n"))
+        (tmp_path / f"{i}.bz2").write_bytes(bz2.compress(text))
+
+    def counted(lines):
+        return Counter(bytes(r.value) for r in lines.select(lines.value.cast("binary").alias("value")).collect())
+
+    expected = counted(spark.read.text(str(tmp_path)))
+    assert expected[b"long line"] >= 59_999 and counted(read_lines(spark, str(tmp_path))) == expected
+
+
+def test_read_lines_takes_many_small_files_per_task(spark, tmp_path):
+    for i in range(400):
+        (tmp_path / f"{i}.txt").write_text(f"{i}\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(int(r.value) for r in lines.collect()) == list(range(400))
+
+
 def test_sequence_file_round_trip(spark, tmp_path):
     rows = [("a\tb", 3), ("été", 2**31 - 1), ("", 0), ("neg", -4)]
     df = spark.createDataFrame(rows, "client string, cnt long")
