@@ -123,6 +123,30 @@ def test_read_lines_takes_many_small_files_per_task(spark, tmp_path):
     assert sorted(int(r.value) for r in lines.collect()) == list(range(400))
 
 
+def test_read_lines_compares_small_files_with_their_checksums(spark, tmp_path):
+    out = tmp_path / "written"
+    spark.createDataFrame([("line " * 300,)], "value string").coalesce(1).write.text(str(out))
+    assert [r.value for r in read_lines(spark, str(out)).collect()] == ["line " * 300]
+    # One byte past the first 512 is damaged on purpose.
+    (part,) = out.glob("part-*")
+    data = bytearray(part.read_bytes())
+    data[1000] ^= 1
+    part.write_bytes(data)
+    with pytest.raises(Exception, match="does not match its checksums"):
+        read_lines(spark, str(out)).collect()
+
+
+def test_read_lines_opens_files_with_odd_names_and_other_file_systems(spark, tmp_path):
+    names = ["a b%2Fc.txt", "é#1?.txt", "x=1&y+2.txt"]
+    for name in names:
+        (tmp_path / name).write_text(f"{name}\n")
+    assert sorted(r.value for r in read_lines(spark, str(tmp_path)).collect()) == sorted(names)
+    # The same folder by a scheme that only Hadoop resolves.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.texts.link./in", f"file://{tmp_path}")
+    assert sorted(r.value for r in read_lines(spark, "viewfs://texts/in").collect()) == sorted(names)
+
+
 def test_sequence_file_round_trip(spark, tmp_path):
     rows = [("a\tb", 3), ("été", 2**31 - 1), ("", 0), ("neg", -4)]
     df = spark.createDataFrame(rows, "client string, cnt long")
